@@ -49,20 +49,21 @@ def add_positions(
         .checkpoint(eager=True)
     )
     group = list(partition_by)
-    blocks = laid_out.groupBy("_pid", *group).agg(
-        F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n")
-    )
-    earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(
+    renamed = [f"_g{i}" for i in range(len(group))]
+    blocks = laid_out.groupBy(
+        F.col("_pid").alias("_bpid"), *[F.col(f"`{g}`").alias(r) for g, r in zip(group, renamed)]
+    ).agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*renamed).orderBy("_bpid").rowsBetween(
         Window.unboundedPreceding, -1
     )
     blocks = blocks.withColumn("_off", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     if not group:
         # One row per partition: bounded by the partition count.
         blocks = F.broadcast(blocks)
-    cond = [laid_out["_pid"] == blocks["_pid"]] + [
-        laid_out[g].eqNullSafe(blocks[g]) for g in group
+    cond = [F.col("_pid") == F.col("_bpid")] + [
+        F.col(f"`{g}`").eqNullSafe(F.col(r)) for g, r in zip(group, renamed)
     ]
     joined = laid_out.join(blocks, cond, "inner")
-    position = (F.col("_off") + (laid_out["_mid"] - F.col("_first")) + F.lit(1)).cast("bigint")
-    keep = [laid_out[f"`{c}`"] for c in df.columns]
+    position = (F.col("_off") + (F.col("_mid") - F.col("_first")) + F.lit(1)).cast("bigint")
+    keep = [F.col(f"`{c}`") for c in df.columns]
     return joined.select(position.alias(name), *keep)
