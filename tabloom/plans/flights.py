@@ -281,3 +281,9 @@ u AS (SELECT *, (('0x' || substr(md5('42|sample|' || CAST(row_id AS VARCHAR)), 1
                 / 4294967296.0 AS _u FROM r)
 SELECT * EXCLUDE (_u) FROM u ORDER BY _u, row_id LIMIT 100000
 """
+
+CSV_INFERRED_READ_SQL = """
+SELECT flight_date, reporting_airline, flight_number, tail_number, origin, dest, dep_delay,
+       arr_delay, cancelled
+FROM flights
+"""

@@ -88,7 +88,7 @@ def read_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     A line ends at LF or CRLF; a lone CR stays inside the line, and a final line
     break adds no empty line. Columns: ``value`` and ``file_path``.
     """
-    raw = spark.read.option("lineSep", "\n").text(path)
+    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(path)
     return raw.select(
         F.regexp_replace("value", "\r$", "").alias("value"),
         F.col("_metadata.file_path").alias("file_path"),
