@@ -176,15 +176,17 @@ def impute_mode(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def clean_by_rules(df: DataFrame, keep: Sequence[str], key: str, label: str,
                    bounds: Mapping[str, tuple[float | None, float | None]],
-                   median_fill: Sequence[str], mean_fill: Sequence[str]) -> DataFrame:
-    """Rule-based cleaning: project, drop empty rows, null out-of-range cells,
-    fill with lower medians and means, and drop unlabelled rows last.
-
-    Fill statistics use every row left after the empty-row drop and the nulling,
-    labelled or not.
+                   median_fill: Sequence[str], mean_fill: Sequence[str],
+                   action: str = "null") -> DataFrame:
+    """Rule-based cleaning: project, drop empty rows, null out-of-range cells (or
+    drop their rows with ``action='drop'``), fill with lower medians and means,
+    and drop unlabelled rows last.
+
+    Fill statistics use every row left after the empty-row drop and the range
+    step, labelled or not.
     """
     cols = [x for x in keep if x != key]
     out = df.select(*[c(x) for x in keep]).dropna(how="all", subset=cols)
-    out = enforce_range(out, bounds, "null")
+    out = enforce_range(out, bounds, action)
     out = impute(out, mean=mean_fill, median=median_fill, median_kind="lower")
     return out.where(c(label).isNotNull())

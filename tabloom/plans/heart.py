@@ -89,12 +89,13 @@ def clean_by_roles(df: DataFrame, keep_unfilled: Sequence[str] = ()) -> DataFram
     return out.withColumns(doubles).withColumn(LABEL, F.col(LABEL).cast("int"))
 
 
-def clean_by_rules(df: DataFrame) -> DataFrame:
+def clean_by_rules(df: DataFrame, out_of_bounds: str = "null") -> DataFrame:
     """Rule-based cleaning: the 18 modelling columns, empty rows dropped,
-    out-of-range cells nulled, lower-median and mean fills, unlabelled rows
+    out-of-range cells nulled (or their rows dropped with
+    ``out_of_bounds='drop'``), lower-median and mean fills, unlabelled rows
     dropped last. age, sex, cp and smoke stay as read."""
     return C.clean_by_rules(df, RULE_COLUMNS, KEY, LABEL, RULE_BOUNDS,
-                            RULE_MEDIAN_FILL, RULE_MEAN_FILL)
+                            RULE_MEDIAN_FILL, RULE_MEAN_FILL, out_of_bounds)
 
 
 # ---- registered jobs -------------------------------------------------------------------------
