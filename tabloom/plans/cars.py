@@ -41,17 +41,26 @@ def parse_landed(spark: SparkSession, landing_root: str) -> DataFrame:
     """All records of the landed files with model trimmed and price rounded to cents
     (half to even). Columns: the four car fields, ``file_name`` (relative to the
     landing root), and the ordering keys ``_format_rank`` and ``_pos``."""
-    raw = read_folder(spark, landing_root, CAR_SCHEMA, row_tag="row")
+    return _clean(read_folder(spark, landing_root, CAR_SCHEMA, row_tag="row"), landing_root)
+
+
+def parse_files(spark: SparkSession, landing_root: str, paths: list[str]) -> DataFrame:
+    """Like ``parse_landed`` for the given files only; adds ``path`` (full path)."""
+    raw = read_folder(spark, landing_root, CAR_SCHEMA, row_tag="row", paths=paths)
+    return _clean(raw, landing_root).withColumn("path", F.col("_file"))
+
+
+def _clean(raw: DataFrame, landing_root: str) -> DataFrame:
     return raw.select(
         F.trim("car_model").alias("car_model"), "year_of_manufacture",
         round_half_even(F.col("price"), 2).alias("price"), "fuel",
-        _relative("_file", landing_root).alias("file_name"), "_format_rank", "_pos")
+        _relative("_file", landing_root).alias("file_name"), "_format_rank", "_pos", "_file")
 
 
 def first_per_model(parsed: DataFrame) -> DataFrame:
     """One record per car_model (null models form one group): the first by format,
     file name and position in the file."""
-    kept = R.dedupe_first(parsed, ["car_model"], ["_format_rank", "file_name", "_pos"])
+    kept = R.dedupe_first(parsed.drop("_file"), ["car_model"], ["_format_rank", "file_name", "_pos"])
     return kept.select(*CAR_COLUMNS, "file_name")
 
 

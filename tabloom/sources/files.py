@@ -135,6 +135,7 @@ def read_folder(
     root: str,
     schema: StructType,
     row_tag: str = "row",
+    paths: Sequence[str] | None = None,
 ) -> DataFrame:
     """All CSV (with header), JSON-lines and XML files under ``root`` as one table.
 
@@ -142,29 +143,35 @@ def read_folder(
     cast to ``schema`` field by field, so an empty, absent or unparsable field
     becomes null while the record's other fields stay. Extra columns:
     ``_format_rank`` (0 csv, 1 json, 2 xml), ``_file`` (full path) and ``_pos``
-    (order inside the file).
+    (order inside the file). With ``paths``, only those files under ``root`` are
+    read (an incremental batch of new files).
     """
     as_text = _string_schema(schema)
-    common = {"recursiveFileLookup": True}
-    csv = (
-        spark.read.schema(as_text)
-        .options(header=True, mode="PERMISSIVE", pathGlobFilter="*.csv", **common, **_EXACT_CSV)
-        .csv(root)
-    )
-    jsonl = (
-        spark.read.schema(as_text)
-        .options(mode="PERMISSIVE", pathGlobFilter="*.json", primitivesAsString=True, **common)
-        .json(root)
-    )
-    xml = (
-        spark.read.schema(as_text)
-        .options(rowTag=row_tag, mode="PERMISSIVE", pathGlobFilter="*.xml", **common)
-        .xml(root)
-    )
+
+    def source(ext: str) -> list[str] | str | None:
+        if paths is None:
+            return root
+        chosen = [p for p in paths if p.lower().endswith(f".{ext}")]
+        return chosen or None
+
+    def read(ext: str, reader) -> DataFrame:
+        where = source(ext)
+        if where is None:
+            return spark.createDataFrame([], as_text).select(
+                "*", F.lit(None).cast("string").alias("_file"),
+                F.lit(None).cast("struct<block:bigint,row:bigint>").alias("_pos"))
+        base = spark.read.schema(as_text)
+        if paths is None:
+            base = base.options(recursiveFileLookup=True, pathGlobFilter=f"*.{ext}")
+        return _positioned(reader(base, where))
+
+    csv = read("csv", lambda r, w: r.options(header=True, mode="PERMISSIVE", **_EXACT_CSV).csv(w))
+    jsonl = read("json", lambda r, w: r.options(mode="PERMISSIVE", primitivesAsString=True).json(w))
+    xml = read("xml", lambda r, w: r.options(rowTag=row_tag, mode="PERMISSIVE").xml(w))
     parts = []
     for rank, part in enumerate((csv, jsonl, xml)):
         parts.append(
-            _positioned(part).select(
+            part.select(
                 *[_typed(f) for f in schema.fields],
                 F.lit(rank).alias("_format_rank"),
                 "_file",
