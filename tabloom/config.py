@@ -46,3 +46,10 @@ def work_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
     """
     base = f"{checkpoint_root(spark)}/tabloom/{name}"
     return f"{base}/{uuid.uuid4().hex}" if fresh else base
+
+
+def materialize(df):
+    """Write a small, reused intermediate table to the checkpoint folder once and
+    continue from the stored copy (cuts lineage; survives executor loss)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
