@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType
+from pyspark.sql.types import DoubleType, FloatType
 
 from tabloom.functions.normal import normal_quantile
 from tabloom.operators.ranking import add_positions
@@ -45,14 +45,20 @@ def missing(df: DataFrame, name: str) -> Column:
 
 
 def to_long(
-    df: DataFrame, cols: Sequence[str], value_type: str = "double", ids: Sequence[str] = ()
+    df: DataFrame, cols: Sequence[str], value_type: str = "double", ids: Sequence[str] = (),
+    drop_nulls: bool = True,
 ) -> DataFrame:
-    """Unpivot ``cols`` into (ids..., column_name, value), nulls dropped."""
-    return (
+    """Unpivot ``cols`` into (ids..., column_name, value), nulls dropped unless asked.
+
+    Long form keeps per-column statistics in one small grouped aggregate (one
+    group per column) instead of one very wide aggregate whose generated code
+    can grow past what the JIT compiles.
+    """
+    long = (
         df.select(*[c(i) for i in ids], *[c(x).cast(value_type).alias(x) for x in cols])
         .unpivot(list(ids), list(cols), "column_name", "value")
-        .where(F.col("value").isNotNull())
     )
+    return long.where(F.col("value").isNotNull()) if drop_nulls else long
 
 
 def rank_small(df: DataFrame, order: Sequence[Column], name: str = "rank",
@@ -183,17 +189,13 @@ def shape_stats(df: DataFrame, cols: Sequence[str], skew_limit: float = 1.0,
     skewness = g1 * sqrt(n(n-1)) / (n-2); kurtosis = m4 / m2^2 - 3. Both null
     when n < 3 or the values are constant; a null statistic never flags.
     """
-    aggs = []
-    for i, x in enumerate(cols):
-        n, skew, kurt = _shape(c(x).cast("double"))
-        aggs += [n.alias(f"n{i}"), skew.alias(f"s{i}"), kurt.alias(f"k{i}")]
-    row = df.agg(*aggs)
-    rows = [[("column_name", F.lit(x)), ("n", F.col(f"n{i}")), ("skewness", F.col(f"s{i}")),
-             ("kurtosis", F.col(f"k{i}")),
-             ("skew_flag", F.coalesce(F.abs(F.col(f"s{i}")) > skew_limit, F.lit(False))),
-             ("kurt_flag", F.coalesce(F.abs(F.col(f"k{i}")) > kurt_limit, F.lit(False)))]
-            for i, x in enumerate(cols)]
-    return row.select(long_rows(rows))
+    n, skew, kurt = _shape(F.col("value"))
+    g = to_long(df, cols, drop_nulls=False).groupBy("column_name").agg(
+        n.alias("n"), skew.alias("skewness"), kurt.alias("kurtosis"))
+    return g.select(
+        "column_name", "n", "skewness", "kurtosis",
+        F.coalesce(F.abs("skewness") > skew_limit, F.lit(False)).alias("skew_flag"),
+        F.coalesce(F.abs("kurtosis") > kurt_limit, F.lit(False)).alias("kurt_flag"))
 
 
 def compare_transforms(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -201,23 +203,21 @@ def compare_transforms(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
     Values where a transform is undefined are left out of that transform.
     """
-    def transforms(v: Column) -> dict[str, Column]:
-        return {
-            "raw": v,
-            "log": F.when(v + F.lit(1e-6) > 0, F.log(v + F.lit(1e-6))),
-            "sqrt": F.when(v >= 0, F.sqrt(v)),
-        }
-
+    v = F.col("value")
+    transforms = {
+        "raw": v,
+        "log": F.when(v + F.lit(1e-6) > 0, F.log(v + F.lit(1e-6))),
+        "sqrt": F.when(v >= 0, F.sqrt(v)),
+    }
+    long = to_long(df, cols, drop_nulls=False).select(
+        "column_name", *[e.alias(t) for t, e in transforms.items()])
     aggs, rows = [], []
-    for i, x in enumerate(cols):
-        for t, expr in transforms(c(x).cast("double")).items():
-            n, skew, kurt = _shape(expr)
-            tag = f"{i}_{t}"
-            aggs += [n.alias(f"n{tag}"), skew.alias(f"s{tag}"), kurt.alias(f"k{tag}")]
-            rows.append([("column_name", F.lit(x)), ("transform", F.lit(t)),
-                         ("n", F.col(f"n{tag}")), ("skewness", F.col(f"s{tag}")),
-                         ("kurtosis", F.col(f"k{tag}"))])
-    return df.agg(*aggs).select(long_rows(rows))
+    for t in transforms:
+        n, skew, kurt = _shape(F.col(t))
+        aggs += [n.alias(f"n_{t}"), skew.alias(f"s_{t}"), kurt.alias(f"k_{t}")]
+        rows.append([("transform", F.lit(t)), ("n", F.col(f"n_{t}")),
+                     ("skewness", F.col(f"s_{t}")), ("kurtosis", F.col(f"k_{t}"))])
+    return long.groupBy("column_name").agg(*aggs).select("column_name", long_rows(rows))
 
 
 def moments(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[int, float | None, float | None]]:

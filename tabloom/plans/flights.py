@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabloom.config import work_dir
-from tabloom.functions.keyed import keyed_uniform
 from tabloom.operators import profile as P
 from tabloom.operators import relational as R
 from tabloom.operators.clean import drop_outlier_rows

@@ -63,11 +63,13 @@ def wine_feature_contest(spark: SparkSession, tables_dir: str, trials: int = 50,
     the winner is noise-tested."""
     data = prepared(spark, tables_dir)
     test = data.where(F.col("split") == "test")
-    scorers, acc = {}, {}
-    for name in FEATURE_SETS:
+    def evaluate(name: str):
         _, scorer = fit_set(data, name)
-        scorers[name] = scorer
-        acc[name] = EV.accuracy(scorer(test)).first()["accuracy"]
+        return scorer, EV.accuracy(scorer(test)).first()["accuracy"]
+
+    fitted = EV.run_concurrently([lambda n=n: evaluate(n) for n in FEATURE_SETS])
+    scorers = {n: f[0] for n, f in zip(FEATURE_SETS, fitted)}
+    acc = {n: f[1] for n, f in zip(FEATURE_SETS, fitted)}
     winner = EV.champion_gate(acc["base"], {"max": acc["max"], "product": acc["product"]}, tol)
     noisy = EV.noise_robustness(test, KEY, MEASUREMENTS, scorers[winner], std, trials).first()
     rows = [(name, acc[name], name == winner,
