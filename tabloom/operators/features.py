@@ -12,11 +12,12 @@ from collections.abc import Mapping, Sequence
 from itertools import combinations, combinations_with_replacement
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.operators.clean import column_stats
 from tabloom.operators.profile import c
+from tabloom.operators.ranking import add_positions
 from tabloom.operators.relational import bounded_broadcast
 
 
@@ -27,10 +28,14 @@ def _values_long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def label_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Mapping (column_name, value, code): 0..k-1 in ascending code-point order."""
+    """Mapping (column_name, value, code): 0..k-1 in ascending code-point order.
+
+    Codes come from range-partitioned positions, so a column with very many
+    distinct values is not ranked in one task.
+    """
     distinct = _values_long(df, cols).distinct()
-    w = Window.partitionBy("column_name").orderBy("value")
-    return distinct.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
+    ranked = add_positions(distinct, ["value"], name="_p", partition_by=["column_name"])
+    return ranked.select("column_name", "value", (F.col("_p") - 1).cast("int").alias("code"))
 
 
 def frequency_index(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -40,8 +45,9 @@ def frequency_index(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """
     counts = _values_long(df, cols).groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("column_name").orderBy(F.desc("n"), F.asc("value"))
-    return counts.withColumn("idx", (F.row_number().over(w) - 1).cast("int"))
+    ranked = add_positions(counts, [F.desc("n"), F.asc("value")], name="_p",
+                           partition_by=["column_name"])
+    return ranked.select("column_name", "value", "n", (F.col("_p") - 1).cast("int").alias("idx"))
 
 
 def apply_mapping(df: DataFrame, mapping: DataFrame, cols: Sequence[str], code: str,

@@ -286,3 +286,34 @@ SELECT flight_date, reporting_airline, flight_number, tail_number, origin, dest,
        arr_delay, cancelled
 FROM flights
 """
+
+
+def flight_tail_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The busiest aircraft of each carrier: per carrier, the tail number with the
+    most legs after re-delivery removal (ties to the smaller tail number), with
+    its active days and scheduled block minutes.
+
+    Two partial aggregates: legs per (carrier, tail), then ``max_by`` per carrier;
+    a carrier holding a fifth of all rows is still combined on the map side.
+    """
+    f = distinct_flights(spark, tables_dir).where(F.col("tail_number").isNotNull())
+    per_tail = f.groupBy("reporting_airline", "tail_number").agg(
+        F.count(F.lit(1)).alias("n_legs"), F.count_distinct("flight_date").alias("n_days"),
+        F.sum("crs_elapsed_time").alias("block_minutes"))
+    # Smallest (-legs, tail) = most legs, then the smaller tail number.
+    best = per_tail.groupBy("reporting_airline").agg(
+        F.min_by(F.struct("tail_number", "n_days", "n_legs", "block_minutes"),
+                 F.struct(-F.col("n_legs"), F.col("tail_number"))).alias("b"))
+    return best.select("reporting_airline", "b.tail_number", "b.n_days", "b.n_legs",
+                       "b.block_minutes")
+
+
+TAIL_UTILISATION_SQL = """
+WITH d AS (SELECT DISTINCT * FROM flights WHERE tail_number IS NOT NULL),
+t AS (SELECT reporting_airline, tail_number, count(*) AS n_legs,
+             count(DISTINCT flight_date) AS n_days, sum(crs_elapsed_time) AS block_minutes
+      FROM d GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY reporting_airline
+                                   ORDER BY n_legs DESC, tail_number) AS rn FROM t)
+SELECT reporting_airline, tail_number, n_days, n_legs, block_minutes FROM r WHERE rn = 1
+"""

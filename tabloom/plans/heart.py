@@ -299,3 +299,21 @@ SELECT record_id,
   greatest(chol, oldpeak) AS max_chol_oldpeak, greatest(thalach, oldpeak) AS max_thalach_oldpeak
 FROM heart_records
 """
+
+
+def heart_imputation_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far role-based cleaning moves each measure column: non-null count, mean
+    and sample std before (raw records) and after (cleaned and filled), and the
+    shift of the mean. One long-form aggregate per side, joined on column_name."""
+    raw = heart_records(spark, tables_dir)
+    cleaned = clean_by_roles(raw)
+
+    def summary(df: DataFrame, tag: str) -> DataFrame:
+        return P.to_long(df, MEASURES).groupBy("column_name").agg(
+            F.count(F.lit(1)).alias(f"n_{tag}"), F.avg("value").alias(f"mean_{tag}"),
+            F.stddev_samp("value").alias(f"std_{tag}"))
+
+    both = summary(raw, "before").join(summary(cleaned, "after"), "column_name", "full")
+    return both.select("column_name", "n_before", "mean_before", "std_before", "n_after",
+                       "mean_after", "std_after",
+                       (F.col("mean_after") - F.col("mean_before")).alias("mean_shift"))

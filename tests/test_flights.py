@@ -20,6 +20,7 @@ ORACLES = [
     (fl.flight_cause_share_by_origin, fl.CAUSE_SHARE_SQL),
     (fl.flight_carrier_rename, fl.CARRIER_RENAME_SQL),
     (fl.flight_dedupe_redeliveries, fl.DEDUPE_REDELIVERIES_SQL),
+    (fl.flight_tail_utilisation, fl.TAIL_UTILISATION_SQL),
 ]
 
 
