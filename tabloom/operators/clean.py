@@ -1,9 +1,9 @@
 """Cleaning and imputation operators.
 
 Fill values and bounds are statistics of the whole column: one aggregate pass
-computes all of them together, they come back to the driver as one small row,
+computes all of them together, they come back to the Spark driver as one small row,
 and the fill is a plain column expression with literals. Nothing row-sized
-crosses to the driver, and no join is needed to apply a statistic.
+crosses to the Spark driver, and no join is needed to apply a statistic.
 """
 
 from __future__ import annotations

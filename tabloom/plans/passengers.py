@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from tabloom.config import checkpoint_root
+from tabloom.config import materialize
 from tabloom.operators import evaluate as EV
 from tabloom.operators.features import pair_names
 from tabloom.operators.split import assign_folds, split_column
@@ -91,8 +91,7 @@ def passenger_survival_cv(spark: SparkSession, tables_dir: str, test_share: floa
     categorical = [s for s in strings if counts[s] <= 10]
     train = train.withColumns({c: F.col(c).cast("double") for c in numeric})
     test = test.withColumns({c: F.col(c).cast("double") for c in numeric})
-    checkpoint_root(spark)
-    train = train.checkpoint(eager=True)
+    train = materialize(train)
 
     filled = [f"{c}_f" for c in numeric]
     derived = [f"{a}_x_{b}" for a, b in pair_names(filled)] + [f"{c}_sq" for c in filled]

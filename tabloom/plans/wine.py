@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.config import checkpoint_root
+from tabloom.config import materialize
 from tabloom.operators import evaluate as EV
 from tabloom.operators import features as FE
 from tabloom.operators import models as M
@@ -30,8 +30,7 @@ def prepared(spark: SparkSession, tables_dir: str, test_share: float = 0.2) -> D
     df = df.withColumn("split", split_column(KEY, test_share)).withColumn(
         "label", (F.col(LABEL) - 1).cast("double"))
     params = FE.minmax_fit(df.where(F.col("split") == "train"), MEASUREMENTS)
-    checkpoint_root(spark)
-    return FE.minmax_apply(df, params).checkpoint(eager=True)
+    return materialize(FE.minmax_apply(df, params))
 
 
 def with_feature_set(df: DataFrame, name: str) -> tuple[DataFrame, list[str]]:

@@ -109,7 +109,7 @@ FROM flights GROUP BY flight_date, reporting_airline
 
 LATE_COUNTS_SQL = """
 SELECT flight_date, origin,
-       count(*) FILTER (WHERE NOT (received_at > CAST(flight_date AS TIMESTAMPTZ) + INTERVAL 3 DAY)) AS n_on_time,
-       count(*) FILTER (WHERE received_at > CAST(flight_date AS TIMESTAMPTZ) + INTERVAL 3 DAY) AS n_late
+       count(*) FILTER (WHERE NOT (received_at > ((CAST(flight_date AS TIMESTAMP) + INTERVAL 3 DAY) AT TIME ZONE 'UTC'))) AS n_on_time,
+       count(*) FILTER (WHERE received_at > ((CAST(flight_date AS TIMESTAMP) + INTERVAL 3 DAY) AT TIME ZONE 'UTC')) AS n_late
 FROM flights GROUP BY flight_date, origin
 """
