@@ -317,3 +317,53 @@ r AS (SELECT *, row_number() OVER (PARTITION BY reporting_airline
                                    ORDER BY n_legs DESC, tail_number) AS rn FROM t)
 SELECT reporting_airline, tail_number, n_days, n_legs, block_minutes FROM r WHERE rn = 1
 """
+
+_DELAY_LONG = """
+l AS (UNPIVOT (SELECT dep_delay, arr_delay, taxi_out, taxi_in, carrier_delay, weather_delay,
+                      nas_delay, security_delay, late_aircraft_delay FROM flights)
+      ON COLUMNS(*) INTO NAME column_name VALUE v),
+names AS (SELECT * FROM (VALUES ('dep_delay'), ('arr_delay'), ('taxi_out'), ('taxi_in'),
+                                ('carrier_delay'), ('weather_delay'), ('nas_delay'),
+                                ('security_delay'), ('late_aircraft_delay')) t(column_name))
+"""
+
+DELAY_SHAPE_STATS_SQL = "WITH " + _DELAY_LONG + """,
+s AS (SELECT column_name, count(v) AS n,
+             CASE WHEN count(v) >= 3 AND var_pop(v) > 0 THEN skewness(v) END AS sk,
+             CASE WHEN count(v) >= 3 AND var_pop(v) > 0 THEN kurtosis_pop(v) END AS ku
+      FROM l GROUP BY column_name)
+SELECT names.column_name, coalesce(n, 0) AS n, sk AS skewness, ku AS kurtosis,
+       coalesce(abs(sk) > 1, false) AS skew_flag, coalesce(abs(ku) > 2, false) AS kurt_flag
+FROM names LEFT JOIN s USING (column_name)
+"""
+
+DELAY_OUTLIERS_SQL = "WITH " + _DELAY_LONG + """,
+s AS (SELECT column_name, avg(v) AS m, stddev_samp(v) AS sd, count(v) AS n FROM l GROUP BY 1),
+k AS (SELECT * FROM (VALUES (2), (3)) t(k)),
+c AS (SELECT names.column_name, k.k,
+             count(l.v) FILTER (WHERE s.n >= 2 AND (l.v < s.m - k.k * s.sd OR l.v > s.m + k.k * s.sd)) AS n_outliers
+      FROM names CROSS JOIN k LEFT JOIN s USING (column_name) LEFT JOIN l USING (column_name)
+      GROUP BY 1, 2)
+SELECT column_name, CAST(k AS INTEGER) AS k, n_outliers,
+       CAST(row_number() OVER (PARTITION BY k ORDER BY n_outliers DESC, column_name) AS INTEGER) AS rank
+FROM c
+"""
+
+DELAY_RANKING_SQL = """
+WITH causes AS (
+  SELECT 'carrier_delay' AS item, avg(carrier_delay) AS mean_minutes FROM flights
+  UNION ALL SELECT 'weather_delay', avg(weather_delay) FROM flights
+  UNION ALL SELECT 'nas_delay', avg(nas_delay) FROM flights
+  UNION ALL SELECT 'security_delay', avg(security_delay) FROM flights
+  UNION ALL SELECT 'late_aircraft_delay', avg(late_aircraft_delay) FROM flights),
+st AS (SELECT origin_state_name AS item, avg(weather_delay) AS mean_minutes FROM flights
+       WHERE origin_state_name IS NOT NULL GROUP BY 1 HAVING count(weather_delay) > 0),
+ca AS (SELECT reporting_airline AS item, avg(carrier_delay) AS mean_minutes FROM flights
+       WHERE reporting_airline IS NOT NULL GROUP BY 1 HAVING count(carrier_delay) > 0)
+SELECT 'cause' AS ranking, CAST(row_number() OVER (ORDER BY mean_minutes DESC, item) AS INTEGER) AS rank,
+       item, mean_minutes FROM causes
+UNION ALL SELECT * FROM (SELECT 'state', CAST(row_number() OVER (ORDER BY mean_minutes DESC, item) AS INTEGER) AS r,
+                                item, mean_minutes FROM st) WHERE r <= 10
+UNION ALL SELECT * FROM (SELECT 'carrier', CAST(row_number() OVER (ORDER BY mean_minutes DESC, item) AS INTEGER) AS r,
+                                item, mean_minutes FROM ca) WHERE r <= 5
+"""

@@ -317,3 +317,85 @@ def heart_imputation_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.select("column_name", "n_before", "mean_before", "std_before", "n_after",
                        "mean_after", "std_after",
                        (F.col("mean_after") - F.col("mean_before")).alias("mean_shift"))
+
+_CONTINUOUS_LONG = """
+l AS (UNPIVOT (SELECT CAST(trestbps AS DOUBLE) AS trestbps, CAST(chol AS DOUBLE) AS chol,
+                      CAST(thalach AS DOUBLE) AS thalach, CAST(thalrest AS DOUBLE) AS thalrest,
+                      CAST(tpeakbps AS DOUBLE) AS tpeakbps, CAST(tpeakbpd AS DOUBLE) AS tpeakbpd,
+                      CAST(dummy AS DOUBLE) AS dummy, CAST(trestbpd AS DOUBLE) AS trestbpd,
+                      CAST(oldpeak AS DOUBLE) AS oldpeak, CAST(thaldur AS DOUBLE) AS thaldur,
+                      CAST(thaltime AS DOUBLE) AS thaltime, CAST(met AS DOUBLE) AS met,
+                      CAST(rldv5 AS DOUBLE) AS rldv5, CAST(rldv5e AS DOUBLE) AS rldv5e
+               FROM heart_records)
+      ON COLUMNS(*) INTO NAME column_name VALUE v),
+names AS (SELECT * FROM (VALUES ('trestbps'), ('chol'), ('thalach'), ('thalrest'), ('tpeakbps'),
+                                ('tpeakbpd'), ('dummy'), ('trestbpd'), ('oldpeak'), ('thaldur'),
+                                ('thaltime'), ('met'), ('rldv5'), ('rldv5e')) t(column_name))
+"""
+
+_MEASURES_LONG = """
+l AS (UNPIVOT (SELECT CAST(age AS DOUBLE) AS age, CAST(cigs AS DOUBLE) AS cigs,
+                      CAST(years AS DOUBLE) AS years, CAST(ekgmo AS DOUBLE) AS ekgmo,
+                      CAST(ekgday AS DOUBLE) AS ekgday, CAST(ekgyr AS DOUBLE) AS ekgyr,
+                      CAST(ca AS DOUBLE) AS ca, CAST(cmo AS DOUBLE) AS cmo, CAST(cday AS DOUBLE) AS cday,
+                      CAST(cyr AS DOUBLE) AS cyr, CAST(trestbps AS DOUBLE) AS trestbps,
+                      CAST(chol AS DOUBLE) AS chol, CAST(thalach AS DOUBLE) AS thalach,
+                      CAST(thalrest AS DOUBLE) AS thalrest, CAST(tpeakbps AS DOUBLE) AS tpeakbps,
+                      CAST(tpeakbpd AS DOUBLE) AS tpeakbpd, CAST(dummy AS DOUBLE) AS dummy,
+                      CAST(trestbpd AS DOUBLE) AS trestbpd, CAST(oldpeak AS DOUBLE) AS oldpeak,
+                      CAST(thaldur AS DOUBLE) AS thaldur, CAST(thaltime AS DOUBLE) AS thaltime,
+                      CAST(met AS DOUBLE) AS met, CAST(rldv5 AS DOUBLE) AS rldv5,
+                      CAST(rldv5e AS DOUBLE) AS rldv5e
+               FROM heart_records)
+      ON COLUMNS(*) INTO NAME column_name VALUE v),
+names AS (SELECT * FROM (VALUES ('age'), ('cigs'), ('years'), ('ekgmo'), ('ekgday'), ('ekgyr'),
+                                ('ca'), ('cmo'), ('cday'), ('cyr'), ('trestbps'), ('chol'),
+                                ('thalach'), ('thalrest'), ('tpeakbps'), ('tpeakbpd'), ('dummy'),
+                                ('trestbpd'), ('oldpeak'), ('thaldur'), ('thaltime'), ('met'),
+                                ('rldv5'), ('rldv5e')) t(column_name))
+"""
+
+HISTOGRAMS_SQL = "WITH " + _CONTINUOUS_LONG + """,
+s AS (SELECT column_name, min(v) AS mn, max(v) AS mx, count(v) AS n FROM l GROUP BY 1),
+w AS (SELECT column_name, CASE WHEN mn = mx THEN mn - 0.5 ELSE mn END AS lo,
+             ((CASE WHEN mn = mx THEN mx + 0.5 ELSE mx END) - (CASE WHEN mn = mx THEN mn - 0.5 ELSE mn END)) / 20 AS w,
+             n FROM s),
+c AS (SELECT l.column_name, CAST(least(floor((v - lo) / w), 19) AS INTEGER) AS bin, count(*) AS cnt
+      FROM l JOIN w USING (column_name) GROUP BY 1, 2)
+SELECT w.column_name, CAST(g.bin AS INTEGER) AS bin, lo + g.bin * w AS bin_lo, lo + g.bin * w + w AS bin_hi,
+       CAST(coalesce(cnt, 0) AS BIGINT) AS count, coalesce(cnt, 0) / (n * w) AS density
+FROM w CROSS JOIN range(20) g(bin) LEFT JOIN c ON c.column_name = w.column_name AND c.bin = g.bin
+"""
+
+BOX_STATS_SQL = "WITH " + _CONTINUOUS_LONG + """,
+q AS (SELECT column_name, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS med,
+             quantile_cont(v, 0.75) AS q3 FROM l GROUP BY 1),
+f AS (SELECT *, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q),
+w AS (SELECT f.column_name, min(v) FILTER (WHERE v >= lo) AS lw, max(v) FILTER (WHERE v <= hi) AS uw,
+             count(*) FILTER (WHERE v < lo OR v > hi) AS n_out
+      FROM f JOIN l USING (column_name) GROUP BY 1)
+SELECT names.column_name, q1, med AS median, q3, iqr, lw AS lower_whisker, uw AS upper_whisker,
+       coalesce(n_out, 0) AS n_outliers
+FROM names LEFT JOIN f USING (column_name) LEFT JOIN w USING (column_name)
+"""
+
+CENTRAL_TENDENCY_SQL = "WITH " + _MEASURES_LONG + """,
+a AS (SELECT column_name, avg(v) AS mean, quantile_cont(v, 0.5) AS median FROM l GROUP BY 1),
+m AS (SELECT column_name, v, count(*) AS c FROM l GROUP BY 1, 2),
+mo AS (SELECT column_name, min(v) AS mode
+       FROM (SELECT *, max(c) OVER (PARTITION BY column_name) AS mc FROM m) WHERE c = mc GROUP BY 1)
+SELECT names.column_name, mean, median, mode
+FROM names LEFT JOIN a USING (column_name) LEFT JOIN mo USING (column_name)
+"""
+
+OUTLIER_COUNTS_SQL = "WITH " + _MEASURES_LONG + """,
+s AS (SELECT column_name, avg(v) AS m, stddev_samp(v) AS sd, count(v) AS n FROM l GROUP BY 1),
+k AS (SELECT * FROM (VALUES (2), (3)) t(k)),
+c AS (SELECT names.column_name, k.k,
+             count(l.v) FILTER (WHERE s.n >= 2 AND (l.v < s.m - k.k * s.sd OR l.v > s.m + k.k * s.sd)) AS n_outliers
+      FROM names CROSS JOIN k LEFT JOIN s USING (column_name) LEFT JOIN l USING (column_name)
+      GROUP BY 1, 2)
+SELECT column_name, CAST(k AS INTEGER) AS k, n_outliers,
+       CAST(row_number() OVER (PARTITION BY k ORDER BY n_outliers DESC, column_name) AS INTEGER) AS rank
+FROM c
+"""

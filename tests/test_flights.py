@@ -21,6 +21,9 @@ ORACLES = [
     (fl.flight_carrier_rename, fl.CARRIER_RENAME_SQL),
     (fl.flight_dedupe_redeliveries, fl.DEDUPE_REDELIVERIES_SQL),
     (fl.flight_tail_utilisation, fl.TAIL_UTILISATION_SQL),
+    (fl.flight_delay_shape_stats, fl.DELAY_SHAPE_STATS_SQL),
+    (fl.flight_delay_outliers, fl.DELAY_OUTLIERS_SQL),
+    (fl.flight_delay_ranking, fl.DELAY_RANKING_SQL),
 ]
 
 
