@@ -399,3 +399,23 @@ SELECT column_name, CAST(k AS INTEGER) AS k, n_outliers,
        CAST(row_number() OVER (PARTITION BY k ORDER BY n_outliers DESC, column_name) AS INTEGER) AS rank
 FROM c
 """
+
+TRANSFORM_SHAPES_SQL = """
+WITH l AS (UNPIVOT (SELECT CAST(oldpeak AS DOUBLE) AS oldpeak, CAST(cigs AS DOUBLE) AS cigs,
+                           CAST(years AS DOUBLE) AS years, CAST(rldv5e AS DOUBLE) AS rldv5e,
+                           CAST(ca AS DOUBLE) AS ca, CAST(proto AS DOUBLE) AS proto,
+                           CAST(thal AS DOUBLE) AS thal FROM heart_records)
+           ON COLUMNS(*) INTO NAME column_name VALUE v),
+t AS (SELECT column_name, 'raw' AS transform, v AS x FROM l
+      UNION ALL SELECT column_name, 'log', CASE WHEN v + 1e-6 > 0 THEN ln(v + 1e-6) END FROM l
+      UNION ALL SELECT column_name, 'sqrt', CASE WHEN v >= 0 THEN sqrt(v) END FROM l),
+names AS (SELECT c.column_name, tr.transform
+          FROM (VALUES ('oldpeak'), ('cigs'), ('years'), ('rldv5e'), ('ca'), ('proto'), ('thal')) c(column_name),
+               (VALUES ('raw'), ('log'), ('sqrt')) tr(transform)),
+s AS (SELECT column_name, transform, count(x) AS n,
+             CASE WHEN count(x) >= 3 AND var_pop(x) > 0 THEN skewness(x) END AS skewness,
+             CASE WHEN count(x) >= 3 AND var_pop(x) > 0 THEN kurtosis_pop(x) END AS kurtosis
+      FROM t GROUP BY 1, 2)
+SELECT names.column_name, names.transform, coalesce(n, 0) AS n, skewness, kurtosis
+FROM names LEFT JOIN s USING (column_name, transform)
+"""

@@ -25,3 +25,14 @@ def count_words(spark: SparkSession, folder: str, min_count: int = 3,
         write_text(counts, F.format_string("('%s', %d)", F.col("word"), F.col("n")), out_path)
     return counts
 
+
+# Word counts straight from a table of file bodies (text_files): the same lines and
+# tokens as reading the files written from it.
+WORD_COUNT_SQL = """
+WITH b AS (SELECT CASE WHEN body LIKE '%' || chr(10) THEN substr(body, 1, length(body) - 1)
+                       ELSE body END AS body
+           FROM text_files WHERE length(body) > 0),
+lines AS (SELECT regexp_replace(unnest(string_split(body, chr(10))), chr(13) || '$', '') AS line FROM b),
+words AS (SELECT unnest(string_split(line, ' ')) AS word FROM lines)
+SELECT word, count(*) AS n FROM words GROUP BY word HAVING count(*) >= 3
+"""

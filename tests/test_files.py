@@ -122,3 +122,18 @@ def test_word_count_brute_force(spark):
     assert len(lines) == len(want)
     three = {r.word: r.n for r in text.count_words(spark, root, 3).collect()}
     assert three == {w: n for w, n in want.items() if n >= 3}
+
+
+def test_word_count_matches_table_sql(spark, tmp_path):
+    """Files written from a table of bodies count the same as SQL over that table."""
+    from tests.conftest import tables_dir
+    from tests.oracle import assert_matches
+
+    t = tables_dir("odd")
+    root = tmp_path / "landing"
+    for row in spark.read.parquet(f"{t}/text_files.parquet").collect():
+        target = root / row.file_name
+        target.parent.mkdir(parents=True, exist_ok=True)
+        with open(target, "w", encoding="utf-8", newline="") as fh:
+            fh.write(row.body)
+    assert_matches(text.count_words(spark, str(root), 3), text.WORD_COUNT_SQL, t)
