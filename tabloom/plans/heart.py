@@ -419,3 +419,86 @@ s AS (SELECT column_name, transform, count(x) AS n,
 SELECT names.column_name, names.transform, coalesce(n, 0) AS n, skewness, kurtosis
 FROM names LEFT JOIN s USING (column_name, transform)
 """
+
+CLEAN_BY_RULES_SQL = """
+WITH k AS (
+  SELECT record_id, age, sex, cp, painloc, painexer, exang, slope, fbs, prop, nitr, pro, diuretic,
+         trestbps, oldpeak, thaldur, thalach, smoke, target
+  FROM heart_records
+  WHERE NOT (age IS NULL AND sex IS NULL AND cp IS NULL AND painloc IS NULL AND painexer IS NULL
+             AND exang IS NULL AND slope IS NULL AND fbs IS NULL AND prop IS NULL AND nitr IS NULL
+             AND pro IS NULL AND diuretic IS NULL AND trestbps IS NULL AND oldpeak IS NULL
+             AND thaldur IS NULL AND thalach IS NULL AND smoke IS NULL AND target IS NULL)),
+n AS (
+  SELECT record_id, age, sex, cp, painloc, painexer, exang, slope,
+         CASE WHEN fbs <= 1 THEN fbs END AS fbs, CASE WHEN prop <= 1 THEN prop END AS prop,
+         CASE WHEN nitr <= 1 THEN nitr END AS nitr, CASE WHEN pro <= 1 THEN pro END AS pro,
+         CASE WHEN diuretic <= 1 THEN diuretic END AS diuretic,
+         CASE WHEN trestbps >= 100 THEN trestbps END AS trestbps,
+         CASE WHEN oldpeak BETWEEN 0 AND 4 THEN oldpeak END AS oldpeak,
+         thaldur, thalach, smoke, target
+  FROM k),
+s AS (
+  SELECT quantile_disc(painloc, 0.5) AS m1, quantile_disc(painexer, 0.5) AS m2,
+         quantile_disc(exang, 0.5) AS m3, quantile_disc(slope, 0.5) AS m4,
+         quantile_disc(fbs, 0.5) AS m5, quantile_disc(prop, 0.5) AS m6,
+         quantile_disc(nitr, 0.5) AS m7, quantile_disc(pro, 0.5) AS m8,
+         quantile_disc(diuretic, 0.5) AS m9, avg(trestbps) AS a1, avg(oldpeak) AS a2,
+         avg(thaldur) AS a3, avg(thalach) AS a4
+  FROM n)
+SELECT record_id, age, sex, cp,
+       CAST(coalesce(painloc, m1) AS DOUBLE) AS painloc, CAST(coalesce(painexer, m2) AS DOUBLE) AS painexer,
+       CAST(coalesce(exang, m3) AS DOUBLE) AS exang, CAST(coalesce(slope, m4) AS DOUBLE) AS slope,
+       CAST(coalesce(fbs, m5) AS DOUBLE) AS fbs, CAST(coalesce(prop, m6) AS DOUBLE) AS prop,
+       CAST(coalesce(nitr, m7) AS DOUBLE) AS nitr, CAST(coalesce(pro, m8) AS DOUBLE) AS pro,
+       CAST(coalesce(diuretic, m9) AS DOUBLE) AS diuretic,
+       coalesce(CAST(trestbps AS DOUBLE), a1) AS trestbps, coalesce(CAST(oldpeak AS DOUBLE), a2) AS oldpeak,
+       coalesce(CAST(thaldur AS DOUBLE), a3) AS thaldur, coalesce(CAST(thalach AS DOUBLE), a4) AS thalach,
+       smoke, target
+FROM n, s WHERE target IS NOT NULL
+"""
+
+# Column order of heart_records after the key.
+RECORD_COLUMNS = (
+    "age sex painloc painexer relrest pncaden cp trestbps htn chol smoke cigs years fbs dm "
+    "famhist restecg ekgmo ekgday ekgyr dig prop nitr pro diuretic proto thaldur thaltime met "
+    "thalach thalrest tpeakbps tpeakbpd dummy trestbpd exang xhypo oldpeak slope rldv5 rldv5e ca "
+    "restckm exerckm restef restwm exeref exerwm thal thalsev thalpul earlobe cmo cday cyr target"
+).split()
+
+
+def _clean_by_roles_sql() -> str:
+    """Reference SQL for ``clean_by_roles``, written out from the role lists."""
+    kept = [x for x in RECORD_COLUMNS if x not in UNUSED + SPARSE]
+    others = [x for x in kept if x not in MEASURES and x != LABEL]
+
+    def step1(x: str) -> str:
+        if x == "prop":
+            return "CASE WHEN prop IN (0, 1) THEN prop END AS prop"
+        if x == "proto":
+            return "CASE WHEN proto BETWEEN 1 AND 12 THEN proto END AS proto"
+        if x == "cyr":
+            return "CASE WHEN cyr = 1 THEN NULL WHEN cyr IN (16, 26) THEN 86 ELSE cyr END AS cyr"
+        return x
+
+    d1 = (f"SELECT record_id, {', '.join(step1(x) for x in kept)} FROM heart_records "
+          "WHERE trestbps IS DISTINCT FROM 0 AND trestbpd IS DISTINCT FROM 0 AND chol IS DISTINCT FROM 0")
+    s1 = ", ".join(f"avg({x}) AS m_{x}, stddev_samp({x}) AS s_{x}" for x in MEASURES)
+    masked = ", ".join(
+        f"CASE WHEN s_{x} IS NULL THEN {x} WHEN {x} >= m_{x} - 2 * s_{x} AND {x} <= m_{x} + 2 * s_{x} "
+        f"THEN {x} END AS {x}" if x in MEASURES else x for x in kept)
+    s2 = ", ".join([f"avg({x}) AS f_{x}" for x in MEASURES]
+                   + [f"quantile_cont({x}, 0.5) AS f_{x}" for x in others])
+
+    def filled(x: str) -> str:
+        if x == LABEL:
+            return f"CAST({x} AS INTEGER) AS {x}"
+        value = f"coalesce(CAST({x} AS DOUBLE), CAST(f_{x} AS DOUBLE))"
+        return f"sqrt({value}) AS {x}" if x == "ca" else f"{value} AS {x}"
+
+    return (f"WITH d1 AS ({d1}), s1 AS (SELECT {s1} FROM d1), "
+            f"d2 AS (SELECT record_id, {masked} FROM d1, s1), s2 AS (SELECT {s2} FROM d2) "
+            f"SELECT record_id, {', '.join(filled(x) for x in kept)} FROM d2, s2")
+
+
+CLEAN_BY_ROLES_SQL = _clean_by_roles_sql()
