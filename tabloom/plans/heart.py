@@ -502,3 +502,30 @@ def _clean_by_roles_sql() -> str:
 
 
 CLEAN_BY_ROLES_SQL = _clean_by_roles_sql()
+
+SHAPE_STATS_SQL = "WITH c AS (" + CLEAN_BY_ROLES_SQL + """),
+l AS (UNPIVOT (SELECT * EXCLUDE (record_id, target), CAST(target AS DOUBLE) AS target FROM c)
+      ON COLUMNS(*) INTO NAME column_name VALUE v),
+s AS (SELECT column_name, count(v) AS n,
+             CASE WHEN count(v) >= 3 AND var_pop(v) > 0 THEN skewness(v) END AS skewness,
+             CASE WHEN count(v) >= 3 AND var_pop(v) > 0 THEN kurtosis_pop(v) END AS kurtosis
+      FROM l GROUP BY column_name)
+SELECT column_name, n, skewness, kurtosis, coalesce(abs(skewness) > 1, false) AS skew_flag,
+       coalesce(abs(kurtosis) > 2, false) AS kurt_flag
+FROM s
+"""
+
+IMPUTATION_SHIFT_SQL = "WITH c AS (" + CLEAN_BY_ROLES_SQL + "), " + _MEASURES_LONG.replace(
+    "l AS", "b AS", 1) + """,
+a AS (UNPIVOT (SELECT age, cigs, years, ekgmo, ekgday, ekgyr, ca, cmo, cday, cyr, trestbps, chol,
+                      thalach, thalrest, tpeakbps, tpeakbpd, dummy, trestbpd, oldpeak, thaldur,
+                      thaltime, met, rldv5, rldv5e FROM c)
+      ON COLUMNS(*) INTO NAME column_name VALUE v),
+sb AS (SELECT column_name, count(v) AS n_before, avg(v) AS mean_before, stddev_samp(v) AS std_before
+       FROM b GROUP BY 1),
+sa AS (SELECT column_name, count(v) AS n_after, avg(v) AS mean_after, stddev_samp(v) AS std_after
+       FROM a GROUP BY 1)
+SELECT column_name, n_before, mean_before, std_before, n_after, mean_after, std_after,
+       mean_after - mean_before AS mean_shift
+FROM sb FULL JOIN sa USING (column_name)
+"""
