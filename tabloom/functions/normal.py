@@ -53,3 +53,23 @@ def normal_quantile(p: Column) -> Column:
     signed_tail = F.when(q < 0, -tail).otherwise(tail)
     value = F.when(F.abs(q) <= F.lit(0.425), central).otherwise(signed_tail)
     return F.when((p > 0) & (p < 1), value)
+
+
+def _poly_sql(coefs: list[float], x: str) -> str:
+    acc = repr(coefs[-1])
+    for c in reversed(coefs[:-1]):
+        acc = f"({acc} * {x} + {c!r})"
+    return acc
+
+
+def normal_quantile_sql(p: str) -> str:
+    """The same AS 241 formula as SQL text over the expression ``p`` (for checks in SQL engines)."""
+    q = f"(({p}) - 0.5)"
+    rc = f"(0.180625 - {q} * {q})"
+    r = f"sqrt(-ln(least({p}, 1 - ({p}))))"
+    central = f"({q} * {_poly_sql(_A, rc)} / {_poly_sql(_B, rc)})"
+    mid = f"({_poly_sql(_C, f'({r} - 1.6)')} / {_poly_sql(_D, f'({r} - 1.6)')})"
+    far = f"({_poly_sql(_E, f'({r} - 5.0)')} / {_poly_sql(_F, f'({r} - 5.0)')})"
+    tail = f"(CASE WHEN {r} <= 5.0 THEN {mid} ELSE {far} END)"
+    return (f"(CASE WHEN ({p}) > 0 AND ({p}) < 1 THEN CASE WHEN abs({q}) <= 0.425 THEN {central} "
+            f"WHEN {q} < 0 THEN -{tail} ELSE {tail} END END)")

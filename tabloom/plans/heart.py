@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.config import work_dir
+from tabloom.functions.normal import normal_quantile_sql
 from tabloom.operators import clean as C
 from tabloom.operators import features as FE
 from tabloom.operators import profile as P
@@ -529,3 +530,11 @@ SELECT column_name, n_before, mean_before, std_before, n_after, mean_after, std_
        mean_after - mean_before AS mean_shift
 FROM sb FULL JOIN sa USING (column_name)
 """
+
+QQ_TABLE_SQL = "WITH " + _CONTINUOUS_LONG + """,
+s AS (SELECT column_name, count(v) AS n, avg(v) AS m, stddev_samp(v) AS sd FROM l GROUP BY 1),
+r AS (SELECT column_name, v, row_number() OVER (PARTITION BY column_name ORDER BY v) AS i FROM l),
+z AS (SELECT r.column_name, r.i, r.v, """ + normal_quantile_sql("r.i / (s.n + 1.0)") + """ AS z, s.m, s.sd
+      FROM r JOIN s USING (column_name))
+SELECT column_name, CAST(i AS BIGINT) AS i, v AS value, z, m + sd * z AS line FROM z
+"""

@@ -167,3 +167,9 @@ def test_wine_noise_laws(spark):
     r = W.wine_noise_robustness(spark, tables_dir("sf0.01"), trials=10).first()
     assert r.low <= r.noisy_mean <= r.high
     assert 0 <= r.clean_accuracy <= 1 and 0 <= r.noisy_mean <= 1
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_class_balance_oracle(spark, scale):
+    t = tables_dir(scale)
+    assert_matches(HM.heart_class_balance(spark, t), HM.CLASS_BALANCE_SQL, t)
