@@ -86,3 +86,74 @@ def listing_shape(result: StagingResult) -> DataFrame:
         F.lit("staged").alias("stage"), "n_rows",
         F.lit(len(result.staged.drop("file_name").columns)).alias("n_columns"))
     return parsed.unionByName(staged)
+
+
+def _xml_text(expr: str) -> str:
+    """SQL: trimmed element text with the predefined XML entities decoded."""
+    out = f"trim({expr})"
+    for name, text in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "''"),
+                       ("&amp;", "&")):
+        out = f"replace({out}, '{name}', '{text}')"
+    return out
+
+
+# Records parsed straight from the car_files bodies: the same fields, positions
+# and first-record-per-model rule as landing the files and reading them.
+PARSED_RECORDS_SQL = r"""
+WITH f AS (SELECT file_name, file_format,
+                  CASE file_format WHEN 'csv' THEN 0 WHEN 'json' THEN 1 ELSE 2 END AS format_rank, body
+           FROM car_files),
+csv_lines AS (SELECT file_name, format_rank, unnest(lines) AS line, generate_subscripts(lines, 1) AS pos
+              FROM (SELECT *, string_split(body, chr(10)) AS lines FROM f WHERE file_format = 'csv')),
+csv_fields AS (SELECT file_name, format_rank, pos,
+                      regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1) AS v
+               FROM csv_lines WHERE pos > 1 AND line <> ''),
+csv_rec AS (SELECT file_name, format_rank, pos,
+                   CASE WHEN v[1] LIKE '"%' THEN replace(v[1][2:-2], '""', '"') ELSE v[1] END AS car_model,
+                   CASE WHEN v[2] LIKE '"%' THEN replace(v[2][2:-2], '""', '"') ELSE v[2] END AS year_of_manufacture,
+                   CASE WHEN v[3] LIKE '"%' THEN replace(v[3][2:-2], '""', '"') ELSE v[3] END AS price,
+                   CASE WHEN v[4] LIKE '"%' THEN replace(v[4][2:-2], '""', '"') ELSE v[4] END AS fuel
+            FROM csv_fields),
+json_lines AS (SELECT file_name, format_rank, unnest(lines) AS line, generate_subscripts(lines, 1) AS pos
+               FROM (SELECT *, string_split(body, chr(10)) AS lines FROM f WHERE file_format = 'json')),
+json_rec AS (SELECT file_name, format_rank, pos,
+                    json_extract_string(line, '$.car_model') AS car_model,
+                    json_extract_string(line, '$.year_of_manufacture') AS year_of_manufacture,
+                    json_extract_string(line, '$.price') AS price,
+                    json_extract_string(line, '$.fuel') AS fuel
+             FROM json_lines WHERE trim(line) <> ''),
+xml_rows AS (SELECT file_name, format_rank, unnest(r) AS row, generate_subscripts(r, 1) AS pos
+             FROM (SELECT *, regexp_extract_all(body, '(?s)<row>(.*?)</row>', 1) AS r FROM f WHERE file_format = 'xml')),
+xml_rec AS (SELECT file_name, format_rank, pos,
+                   """ + _xml_text(r"regexp_extract(row, '(?s)<car_model>(.*?)</car_model>', 1)") + r""" AS car_model,
+                   """ + _xml_text(r"regexp_extract(row, '(?s)<year_of_manufacture>(.*?)</year_of_manufacture>', 1)") + r""" AS year_of_manufacture,
+                   """ + _xml_text(r"regexp_extract(row, '(?s)<price>(.*?)</price>', 1)") + r""" AS price,
+                   """ + _xml_text(r"regexp_extract(row, '(?s)<fuel>(.*?)</fuel>', 1)") + r""" AS fuel
+            FROM xml_rows),
+rec AS (SELECT * FROM csv_rec UNION ALL SELECT * FROM json_rec UNION ALL SELECT * FROM xml_rec)
+SELECT file_name, format_rank, pos,
+       trim(NULLIF(car_model, '')) AS car_model,
+       TRY_CAST(NULLIF(year_of_manufacture, '') AS INTEGER) AS year_of_manufacture,
+       round_even(TRY_CAST(NULLIF(price, '') AS DOUBLE) * 100, 0) / 100 AS price,
+       NULLIF(fuel, '') AS fuel
+FROM rec
+"""
+
+STAGING_SQL = """
+WITH p AS (""" + PARSED_RECORDS_SQL + """),
+r AS (SELECT *, row_number() OVER (PARTITION BY car_model ORDER BY format_rank, file_name, pos) AS rn FROM p)
+SELECT car_model, year_of_manufacture, price, fuel, file_name FROM r WHERE rn = 1
+"""
+
+LISTING_SHAPE_SQL = """
+WITH p AS (""" + PARSED_RECORDS_SQL + """)
+SELECT 'parsed' AS stage, count(*) AS n_rows, 4 AS n_columns FROM p
+UNION ALL SELECT 'staged', count(DISTINCT coalesce(car_model, chr(0))), 4 FROM p
+"""
+
+STREAM_INGEST_SQL = """
+WITH p AS (""" + PARSED_RECORDS_SQL + """),
+a AS (SELECT p.*, c.landed_at FROM p JOIN car_files c USING (file_name)),
+r AS (SELECT *, row_number() OVER (PARTITION BY car_model ORDER BY landed_at, file_name, pos) AS rn FROM a)
+SELECT car_model, year_of_manufacture, price, fuel, file_name FROM r WHERE rn = 1
+"""
