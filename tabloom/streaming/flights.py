@@ -56,7 +56,8 @@ def late_quarantine(spark: SparkSession, source_dir: str, schema: StructType, ch
     sink (exactly once through its commit log); on-time rows feed a complete
     aggregate. Result: per date and origin, on-time and late row counts.
     """
-    deadline = F.to_timestamp(F.col("flight_date")) + F.make_interval(days=F.lit(max_days))
+    # Midnight UTC of the flight date plus max_days, whatever the session time zone.
+    deadline = F.timestamp_seconds((F.unix_date(F.col("flight_date")) + F.lit(max_days)) * F.lit(86400))
     late = F.col("received_at") > deadline
     rows = _source(spark, source_dir, schema, max_files)
     quarantine = (rows.where(late).writeStream.format("parquet")

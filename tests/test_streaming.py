@@ -57,7 +57,7 @@ def test_late_quarantine_laws(spark):
     assert_matches(got, SF.LATE_COUNTS_SQL, tables_dir("odd"))
     quarantined = spark.read.parquet(f"{run}/out/quarantine")
     src = spark.read.parquet(f"{tables_dir('odd')}/flights.parquet")
-    late = src.where(F.col("received_at") > F.to_timestamp("flight_date") + F.expr("INTERVAL 3 DAYS"))
+    late = src.where(F.col("received_at") > F.timestamp_seconds((F.unix_date("flight_date") + 3) * 86400))
     assert quarantined.count() == late.count()
     assert quarantined.exceptAll(late).count() == 0
 
@@ -87,3 +87,16 @@ def test_car_ingest_first_record_and_replay(spark):
     assert got == want
     replay = SC.ingest_car_files(spark, root, f"{run}/ckpt", f"{run}/staged", max_files=2)
     assert replay.count() == len(want)
+
+
+def test_late_rule_ignores_session_time_zone(spark):
+    schema, files = _split_flights(spark, "sf0.001", parts=2)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        run = tempfile.mkdtemp(prefix="stream-")
+        _arrive(files, f"{run}/inbox")
+        got = SF.late_quarantine(spark, f"{run}/inbox", schema, f"{run}/ckpt", f"{run}/out")
+        assert_matches(got, SF.LATE_COUNTS_SQL, tables_dir("sf0.001"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
