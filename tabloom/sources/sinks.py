@@ -18,12 +18,15 @@ def write_csv(
     mode: str = "overwrite",
     single_file: bool = False,
     null_value: str | None = None,
+    max_single_rows: int = 1_000_000,
 ) -> None:
     """CSV as a folder of part files (or one part for a small report).
 
     Values are written exactly: padded strings keep their spaces, timestamps are
     ISO-8601 with offset, and empty strings stay distinguishable from nulls.
     """
+    if single_file and df.count() > max_single_rows:
+        raise ValueError(f"single_file is for reports of at most {max_single_rows} rows")
     out = df.coalesce(1) if single_file else df
     writer = (
         out.write.mode(mode)
