@@ -72,7 +72,7 @@ def _usable(vector: str):
 
 
 def link_near_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding",
-                      cosine: float = 0.95, tables: int = 6, scale: float = 0.6,
+                      cosine: float = 0.95, tables: int = 8, scale: float = 0.5,
                       seed: int = 8) -> DataFrame:
     """(``key``, n_links, component_id, kept) for every row of ``vectors``.
 

@@ -24,7 +24,7 @@ from tabloom.llm.words import text_chunks, word_spans
 
 # Large blocks cut few documents; at least so many blocks keep each source near its target.
 _LARGEST_BLOCK = 8192
-_LEAST_BLOCKS = 64
+_LEAST_BLOCKS = 128
 
 
 def fill_targets(sizes: Sequence[int], weights: Sequence[float], total: float,
@@ -85,7 +85,7 @@ def _plan(sizes: list[tuple[str | None, int]], recipe: Recipe) -> list[tuple]:
     words = [n for _, n in sizes]
     weights = [recipe.weights[i % len(recipe.weights)] for i in range(len(sizes))]
     targets = fill_targets(words, weights, recipe.total * sum(words), recipe.most)
-    block = [min(_LARGEST_BLOCK, max(1, n // _LEAST_BLOCKS)) for n in words]
+    block = [min(_LARGEST_BLOCK, max(1, -(-n // _LEAST_BLOCKS))) for n in words]
     blocks = [-(-n // b) for n, b in zip(words, block)]
     quotas = [min(round(t / b), math.floor(recipe.most * n))
               for t, b, n in zip(targets, block, blocks)]
@@ -165,6 +165,6 @@ def write_out_draws(drawn: DataFrame, text: str = "text", key: str = "doc_id", s
                 [*taken.columns[:-2], pa.array(out, pa.string()), pa.array(shards, pa.int32())],
                 [*batch.schema.names[:-1], "shard"])
 
-    pieces = laid_out.mapInArrow(cut, laid_out.drop("draws").schema.add("shard", "int"))
+    pieces = laid_out.mapInArrow(cut, laid_out.drop("draws").schema.add("shard", "integer"))
     return pieces.repartition("shard").sortWithinPartitions(
         "shard", F.xxhash64(F.lit(seed), F.col(f"`{key}`"), F.col(f"`{text}`")))

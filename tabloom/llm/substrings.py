@@ -19,7 +19,9 @@ from pyspark.sql.types import ArrayType, StructType
 
 from tabloom.llm.words import span_hashes, text_chunks, word_spans
 
-_PACKED = "bucket int, known boolean, keys binary, counts binary, hashes binary"
+_ARROW = pa.schema([("bucket", pa.int32()), ("batch", pa.int64()), ("known", pa.bool_()),
+                    ("keys", pa.binary()), ("counts", pa.binary()), ("hashes", pa.binary())])
+_PACKED = "batch long, known boolean, keys binary, counts binary, hashes binary"
 # Text whose windows one bucket holds: about 4 million hashes, sorted within one task.
 _BUCKET_BYTES = 24 << 20
 
@@ -36,11 +38,16 @@ def _window_hashes(column: pa.Array, window: int):
         yield first, data, starts, ends, words, span_hashes(each, at, at + window), before
 
 
-def _packed(bucket: int, known: bool, keys: np.ndarray, hashes: np.ndarray) -> list:
-    """One row of hashes with their documents' keys, run by run."""
-    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+def _packed(keys: np.ndarray, hashes: np.ndarray) -> list[bytes]:
+    """Hashes with the keys of their documents, run by run."""
+    first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
     runs = np.diff(np.append(first, len(keys))).astype(np.int32)
-    return [bucket, known, keys[first].tobytes(), runs.tobytes(), hashes.tobytes()]
+    return [keys[first].tobytes(), runs.tobytes(), hashes.tobytes()]
+
+
+def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    return (np.repeat(np.frombuffer(row["keys"], np.int64), np.frombuffer(row["counts"], np.int32)),
+            np.frombuffer(row["hashes"], np.uint64))
 
 
 def _repeats(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -55,10 +62,11 @@ def _repeats(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def repeated_windows(docs: DataFrame, text: str, key: str, window: int) -> DataFrame:
-    """(key, hashes): packed hashes of the document's windows that occur more than once
-    in all of ``docs``; several rows for a document. ``key`` is a column of longs."""
+    """(key, hashes): for each key with such windows, the packed hashes of its windows that
+    occur more than once in all of ``docs``. ``key`` is a column of longs."""
     size = docs.agg(F.sum(F.octet_length(F.col(text)))).first()[0] or 0
     buckets = max(1, round(size / _BUCKET_BYTES))
+    dealt = StructType.fromDDL(f"bucket int, {_PACKED}")
 
     def deal(batches):
         for batch in batches:
@@ -70,40 +78,43 @@ def repeated_windows(docs: DataFrame, text: str, key: str, window: int) -> DataF
             own, hashes = np.concatenate(own), np.concatenate(hashes)
             if not len(hashes):
                 continue
+            name = int(keys[0])  # the same if the task runs again
             repeated, first = _repeats(hashes)
-            rows = [_packed(int(hashes[0] % np.uint64(buckets)), True, own[repeated],
-                            hashes[repeated])] if repeated.any() else []
+            rows = [[name % buckets, name, True, *_packed(own[repeated], hashes[repeated])]]
             own, hashes = own[first], hashes[first]
             bucket = (hashes % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
-            cuts = np.flatnonzero(np.diff(bucket[order])) + 1
-            for part in np.split(order, cuts):
-                rows.append(_packed(int(bucket[part[0]]), False, own[part], hashes[part]))
+            for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+                rows.append([int(bucket[part[0]]), name, False, *_packed(own[part], hashes[part])])
             for row in rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([x], t) for x, t in zip(row, (pa.int32(), pa.bool_(), *[pa.binary()] * 3))],
-                    ["bucket", "known", "keys", "counts", "hashes"])
+                yield pa.RecordBatch.from_pylist([dict(zip(dealt.names, row))], _ARROW)
 
     def count(table: pa.Table) -> pa.Table:
-        known = np.array(table["known"].to_pylist())
-        joined = [np.frombuffer(b"".join(table[name].to_pylist()), dtype=kind)
-                  for name, kind in (("keys", np.int64), ("counts", np.int32), ("hashes", np.uint64))]
-        keys, counts, hashes = joined
-        sizes = np.array([len(x) // 8 for x in table["hashes"].to_pylist()])
-        keep = np.repeat(known, sizes)  # found within a batch already
-        new = ~keep
-        keep[new] = _repeats(hashes[new])[0]
-        kept = np.concatenate(([0], np.cumsum(keep)))[np.concatenate(([0], np.cumsum(counts)))]
-        some = np.diff(kept) > 0
-        offsets = np.append(kept[:-1][some], kept[-1]) * 8
-        packed = pa.LargeBinaryArray.from_buffers(
-            pa.large_binary(), int(some.sum()),
-            [None, pa.py_buffer(offsets.astype(np.int64).tobytes()),
-             pa.py_buffer(hashes[keep].tobytes())])
-        return pa.table({"key": pa.array(keys[some]), "hashes": packed.cast(pa.binary())})
-
-    packed = docs.select(F.col(key), F.col(text)).mapInArrow(deal, _PACKED)
-    return packed.groupBy("bucket").applyInArrow(count, "key long, hashes binary")
+        """The hits of one bucket, for each batch of documents."""
+        rows = table.to_pylist()
+        parts = [_unpacked(row) for row in rows]
+        sizes = [len(hashes) for _, hashes in parts]
+        hit = np.repeat([row["known"] for row in rows], sizes)
+        hit[~hit] = _repeats(np.concatenate([hashes for _, hashes in parts])[~hit])[0]
+        out = []
+        for row, (keys, hashes), own in zip(rows, parts, np.split(hit, np.cumsum(sizes)[:-1])):
+            if own.any():
+                found = [row["batch"], True, *_packed(keys[own], hashes[own])]
+                out.append(dict(zip(dealt.names[1:], found)))
+        return pa.Table.from_pylist(out, pa.schema(list(_ARROW)[1:]))
+
+    def gather(table: pa.Table) -> pa.Table:
+        """All hits of one batch of documents, for each key."""
+        keys, hashes = (np.concatenate(x) for x in zip(*map(_unpacked, table.to_pylist())))
+        order = np.argsort(keys, kind="stable")
+        names, first = np.unique(keys[order], return_index=True)
+        return pa.table({"key": names, "hashes": pa.array(
+            [x.tobytes() for x in np.split(hashes[order], first[1:])], pa.binary())})
+
+    return (docs.select(F.col(key), F.col(text)).mapInArrow(deal, dealt)
+            .groupBy("bucket").applyInArrow(count, _PACKED)
+            .groupBy("batch").applyInArrow(gather, "key long, hashes binary")
+            .dropDuplicates(["key"]))  # equal rows in two batches have equal hits
 
 
 def remove_repeats(docs: DataFrame, window: int, text: str = "text",
@@ -122,10 +133,9 @@ def remove_repeats(docs: DataFrame, window: int, text: str = "text",
     # Rows that agree in this key have the same text, and so the same repeats.
     keyed = docs.select(*[F.col(f"`{c}`") for c in names], F.col(f"`{text}`"),
                         F.xxhash64(F.col(f"`{key}`"), F.col(f"`{text}`")).alias("_key"))
-    found = (repeated_windows(keyed.select("_key", F.col(f"`{text}`").alias("_text")),
-                              "_text", "_key", window)
-             .groupBy("key").agg(F.collect_list("hashes").alias("_repeats")))
-    joined = keyed.join(found, F.col("_key") == F.col("key"), "left").drop("_key", "key")
+    found = repeated_windows(keyed.select("_key", F.col(f"`{text}`").alias("_text")),
+                             "_text", "_key", window).toDF("_found", "_repeats")
+    joined = keyed.join(found, F.col("_key") == F.col("_found"), "left").drop("_key", "_found")
 
     def cut(batches):
         for batch in batches:
@@ -140,7 +150,7 @@ def remove_repeats(docs: DataFrame, window: int, text: str = "text",
                     if not packed:
                         continue
                     hit = np.isin(hashes[before[i] : before[i + 1]],
-                                  np.frombuffer(b"".join(packed), dtype=np.uint64))
+                                  np.frombuffer(packed, dtype=np.uint64))
                     at = np.flatnonzero(hit)
                     gap = np.flatnonzero(np.diff(at) > window)
                     low, high = at[np.append(0, gap + 1)], at[np.append(gap, -1)] + window
