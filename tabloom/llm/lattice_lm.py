@@ -3,13 +3,14 @@
 A public tokenizer gives the subwords, ranked by how early they were merged. A text is
 worth the sum over all its segmentations into subwords of the product of their
 probabilities, computed by a forward recursion in log space. Probabilities start from the
-ranks (Zipf's law) and are then fitted to the training texts: each subword gets the number
-of times all segmentations together are expected to use it.
+ranks (Zipf's law) and are then fitted to the distinct training words: each subword gets the
+number of times all segmentations together are expected to use it. A word seen in training
+is also an edge of its own across the lattice, worth its share of the training tokens.
 
 Subwords do not cross words, so a word has the same score wherever it stands: words are
 counted over the corpus, each distinct word is scored once, and its score goes back to the
-documents. The most frequent words, a bounded number, go to all tasks; the others are
-joined by hash.
+documents. Words that make more than a millionth of all tokens go to all tasks (there are
+fewer than a million of them); the others are joined by hash.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from tabloom.config import materialize
 from tabloom.llm.words import lower_ascii, span_hashes, text_chunks, word_spans
 
-_FREQUENT = 1 << 16
+_FREQUENT = 1_000_000
 _CHUNK_WORDS = 16_384
 
 
@@ -143,11 +144,12 @@ def _by_chunk(batch: pa.RecordBatch):
         yield [b" " + w for w in part.column(0).to_pylist()], part.column(1).to_numpy()
 
 
-def fit_scores(words: DataFrame, tokens: list[bytes], ends: int) -> tuple[np.ndarray, float]:
-    """Natural-log scores of the subwords and of a text's end, from counted words.
+def fit_scores(words: DataFrame, tokens: list[bytes]) -> np.ndarray:
+    """Natural-log scores of the subwords, from the distinct words seen in training.
 
-    One step of expectation maximisation from Zipf's law over the ranks. The sums that
-    reach the driver are as many as the vocabulary has subwords.
+    One step of expectation maximisation from Zipf's law over the ranks. Each word counts
+    once, because subwords have to spell new words. The sums that reach the driver are as
+    many as the vocabulary has subwords.
     """
     start = -np.log(np.arange(1, len(tokens) + 1) + 1.0)
     start -= np.logaddexp.reduce(start)
@@ -157,16 +159,15 @@ def fit_scores(words: DataFrame, tokens: list[bytes], ends: int) -> tuple[np.nda
         lattice, used = _lattice(*shared.value), np.zeros(len(shared.value[0]))
         for batch in batches:
             for spelled, n in _by_chunk(batch):
-                used += lattice.expected_counts(spelled, n.astype(np.float64))
+                used += lattice.expected_counts(spelled, np.ones(len(n)))
         some = np.flatnonzero(used)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(used[some])], ["token", "used"])
 
     sums = (words.filter("n > 0").mapInArrow(expect, "token long, used double")
             .groupBy("token").agg(F.sum("used").alias("used")).toPandas())
-    used = np.ones(len(tokens))
+    used = np.full(len(tokens), 0.01)
     used[sums["token"].to_numpy(dtype=np.int64)] += sums["used"].to_numpy()
-    total = used.sum() + ends + 1
-    return np.log(used / total), float(np.log((ends + 1) / total))
+    return np.log(used / used.sum())
 
 
 def score_texts(docs: DataFrame, rank_file: str, training: Column, text: str = "text") -> DataFrame:
@@ -174,8 +175,9 @@ def score_texts(docs: DataFrame, rank_file: str, training: Column, text: str = "
     and ``score`` (double, log10).
 
     Tokens are words, A-Z in lower case, and one end for each text. The model learns from
-    rows where ``training`` is true. ``score`` is the text's probability in the subword
-    lattice; ``base_score`` is that of an add-one word model: the sum of
+    rows where ``training`` is true. ``score`` is the text's probability: a token seen c
+    times is worth c / (N + V) plus V / (N + V) of its probability in the subword lattice.
+    ``base_score`` is that of an add-one word model: the sum of
     log10((c + 1) / (N + V + 1)), with c the token's count, N the number and V the number of
     distinct training tokens. ``n_known`` counts tokens with c > 0. Null texts are empty.
     Columns that have these names already are replaced.
@@ -190,7 +192,8 @@ def score_texts(docs: DataFrame, rank_file: str, training: Column, text: str = "
     counted = materialize(count_words(texts))
     total = counted.agg(F.sum("n"), F.count(F.when(F.col("n") > 0, 1))).first()
     n, distinct = (total[0] or 0) + ends, total[1] + (ends > 0)
-    scores, end_score = fit_scores(counted, tokens, ends)
+    new = np.log(distinct / (n + distinct)) if n else 0.0
+    scores = fit_scores(counted, tokens)
     shared = spark.sparkContext.broadcast((tuple(tokens), scores.tobytes()))
 
     def spell(batches):
@@ -201,12 +204,15 @@ def score_texts(docs: DataFrame, rank_file: str, training: Column, text: str = "
                 stop = np.cumsum(size)  # hashed without the space in front
                 hashes = span_hashes(np.frombuffer(b"".join(spelled), dtype=np.uint8),
                                      stop - size + 1, stop)
+                with np.errstate(divide="ignore"):
+                    seen = np.log(count / max(1, n + distinct))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(hashes.view(np.int64)), pa.array(count),
-                     pa.array(lattice.word_scores(spelled))], ["word", "n", "score"])
+                     pa.array(np.logaddexp(seen, new + lattice.word_scores(spelled)))],
+                    ["word", "n", "score"])
 
     scored = materialize(counted.mapInArrow(spell, "word long, n long, score double"))
-    top = scored.orderBy(F.desc("n"), "word").limit(_FREQUENT).toPandas().sort_values("word")
+    top = scored.filter(F.col("n") * _FREQUENT > n).toPandas().sort_values("word")
     frequent = spark.sparkContext.broadcast(tuple(top[c].to_numpy() for c in ("word", "n", "score")))
 
     def look_up(batches):
@@ -244,11 +250,15 @@ def score_texts(docs: DataFrame, rank_file: str, training: Column, text: str = "
         F.sum(F.log10(F.col("n") + 1.0)).alias("rare_base"), F.sum("own").alias("rare_score"))
     joined = (numbered.select("row", "kept").join(sums.filter("word IS NULL"), "row")
               .join(rare, "row", "left"))
-    add = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0.0))  # noqa
+
+    def add(known: str, rest: str) -> Column:
+        return F.col(known) + F.coalesce(rest, F.lit(0.0))
+
     return joined.select(
         *[F.col(f"kept.`{c}`") for c in names], F.col("tokens").cast("long").alias("n_tokens"),
         (add("known", "rare_known") + float(ends > 0)).cast("long").alias("n_known"),
         F.lit(n).cast("long").alias("train_tokens"),
         (add("base", "rare_base") + float(np.log10(ends + 1))
          - F.col("tokens") * float(np.log10(n + distinct + 1))).alias("base_score"),
-        ((add("score", "rare_score") + end_score) / float(np.log(10))).alias("score"))
+        ((add("score", "rare_score")) / float(np.log(10))
+         + float(np.log10((ends + 1) / (n + distinct + 1)))).alias("score"))
