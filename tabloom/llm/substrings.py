@@ -4,9 +4,9 @@ Every window of a fixed number of words gets a Rabin-Karp hash. The hashes are d
 out to buckets by value and counted there. Hashes seen at least twice go back to the
 documents that hold them, where overlapping windows merge into maximal intervals.
 
-Tasks send hashes in packed runs (8 bytes a window, 12 a document and bucket), and a
+Tasks send hashes in packed runs (7 bytes a window, 12 a document and bucket), and a
 hash that repeats within one batch of documents only once, so a passage that a third of
-all documents share does not fill its bucket.
+all documents share does not fill its bucket. A hash's first byte follows from its bucket.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from tabloom.llm.words import span_hashes, text_chunks, word_spans
 _ARROW = pa.schema([("bucket", pa.int32()), ("batch", pa.int64()), ("known", pa.bool_()),
                     ("keys", pa.binary()), ("counts", pa.binary()), ("hashes", pa.binary())])
 _PACKED = "batch long, known boolean, keys binary, counts binary, hashes binary"
+_KEPT_BITS = np.uint64(2**56 - 1)
 # Text whose windows one bucket holds: about 4 million hashes, sorted within one task.
 _BUCKET_BYTES = 24 << 20
 
@@ -38,16 +39,27 @@ def _window_hashes(column: pa.Array, window: int):
         yield first, data, starts, ends, words, span_hashes(each, at, at + window), before
 
 
+def _narrow(hashes: np.ndarray) -> bytes:
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :7].tobytes()
+
+
+def _wide(packed: bytes) -> np.ndarray:
+    """Hashes without their first byte."""
+    out = np.zeros((len(packed) // 7, 8), dtype=np.uint8)
+    out[:, :7] = np.frombuffer(packed, np.uint8).reshape(-1, 7)
+    return out.view("<u8")[:, 0]
+
+
 def _packed(keys: np.ndarray, hashes: np.ndarray) -> list[bytes]:
     """Hashes with the keys of their documents, run by run."""
     first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
     runs = np.diff(np.append(first, len(keys))).astype(np.int32)
-    return [keys[first].tobytes(), runs.tobytes(), hashes.tobytes()]
+    return [keys[first].tobytes(), runs.tobytes(), _narrow(hashes)]
 
 
 def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray]:
     return (np.repeat(np.frombuffer(row["keys"], np.int64), np.frombuffer(row["counts"], np.int32)),
-            np.frombuffer(row["hashes"], np.uint64))
+            _wide(row["hashes"]))
 
 
 def _repeats(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -65,7 +77,7 @@ def repeated_windows(docs: DataFrame, text: str, key: str, window: int) -> DataF
     """(key, hashes): for each key with such windows, the packed hashes of its windows that
     occur more than once in all of ``docs``. ``key`` is a column of longs."""
     size = docs.agg(F.sum(F.octet_length(F.col(text)))).first()[0] or 0
-    buckets = max(1, round(size / _BUCKET_BYTES))
+    bits = max(8, (int(size) // _BUCKET_BYTES).bit_length())
     dealt = StructType.fromDDL(f"bucket int, {_PACKED}")
 
     def deal(batches):
@@ -80,9 +92,9 @@ def repeated_windows(docs: DataFrame, text: str, key: str, window: int) -> DataF
                 continue
             name = int(keys[0])  # the same if the task runs again
             repeated, first = _repeats(hashes)
-            rows = [[name % buckets, name, True, *_packed(own[repeated], hashes[repeated])]]
+            rows = [[name % 2**bits, name, True, *_packed(own[repeated], hashes[repeated])]]
             own, hashes = own[first], hashes[first]
-            bucket = (hashes % np.uint64(buckets)).astype(np.int32)
+            bucket = (hashes >> np.uint64(64 - bits)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
             for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
                 rows.append([int(bucket[part[0]]), name, False, *_packed(own[part], hashes[part])])
@@ -109,7 +121,7 @@ def repeated_windows(docs: DataFrame, text: str, key: str, window: int) -> DataF
         order = np.argsort(keys, kind="stable")
         names, first = np.unique(keys[order], return_index=True)
         return pa.table({"key": names, "hashes": pa.array(
-            [x.tobytes() for x in np.split(hashes[order], first[1:])], pa.binary())})
+            [_narrow(x) for x in np.split(hashes[order], first[1:])], pa.binary())})
 
     return (docs.select(F.col(key), F.col(text)).mapInArrow(deal, dealt)
             .groupBy("bucket").applyInArrow(count, _PACKED)
@@ -149,8 +161,8 @@ def remove_repeats(docs: DataFrame, window: int, text: str = "text",
                     packed = repeats[first + i].as_py()
                     if not packed:
                         continue
-                    hit = np.isin(hashes[before[i] : before[i + 1]],
-                                  np.frombuffer(packed, dtype=np.uint64))
+                    own = hashes[before[i] : before[i + 1]]
+                    hit = np.isin(own & _KEPT_BITS, _wide(packed))
                     at = np.flatnonzero(hit)
                     gap = np.flatnonzero(np.diff(at) > window)
                     low, high = at[np.append(0, gap + 1)], at[np.append(gap, -1)] + window

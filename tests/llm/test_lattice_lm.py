@@ -48,7 +48,7 @@ def test_documents(spark, small, odd):
         rows = queries.document_scores(spark, tables).collect()
         held_out = [r for r in rows if r.held_out]
         # New words cost more than in the word model, whose guesses for them add up to over 1.
-        assert sum(r.score for r in held_out) > 1.25 * sum(r.base_score for r in held_out)
+        assert sum(r.score for r in held_out) > 1.5 * sum(r.base_score for r in held_out)
         assert len(rows) == len(docs)
         for r in rows:
             words = split[r.doc_id]
