@@ -4,9 +4,9 @@ Every window of a fixed number of words gets a Rabin-Karp hash. The hashes are d
 out to buckets by value and counted there. Hashes seen at least twice go back to the
 documents that hold them, where overlapping windows merge into maximal intervals.
 
-Tasks send hashes in packed runs (7 bytes a window, 12 a document and bucket), and a
-hash that repeats within one batch of documents only once, so a passage that a third of
-all documents share does not fill its bucket. A hash's first byte follows from its bucket.
+Tasks send hashes packed (7 bytes a window and about one for its document), and a hash
+that repeats within one batch of documents only once, so a passage that a third of all
+documents share does not fill its bucket. A hash's first byte follows from its bucket.
 """
 
 from __future__ import annotations
@@ -19,9 +19,9 @@ from pyspark.sql.types import ArrayType, StructType
 
 from tabloom.llm.words import span_hashes, text_chunks, word_spans
 
-_ARROW = pa.schema([("bucket", pa.int32()), ("batch", pa.int64()), ("known", pa.bool_()),
-                    ("keys", pa.binary()), ("counts", pa.binary()), ("hashes", pa.binary())])
-_PACKED = "batch long, known boolean, keys binary, counts binary, hashes binary"
+_ARROW = pa.schema([("bucket", pa.int32()), ("batch", pa.int64()), ("keys", pa.binary()),
+                    ("rows", pa.binary()), ("hashes", pa.binary())])
+_PACKED = "batch long, keys binary, rows binary, hashes binary"
 _KEPT_BITS = np.uint64(2**56 - 1)
 # Text whose windows one bucket holds: about 4 million hashes, sorted within one task.
 _BUCKET_BYTES = 24 << 20
@@ -50,16 +50,16 @@ def _wide(packed: bytes) -> np.ndarray:
     return out.view("<u8")[:, 0]
 
 
-def _packed(keys: np.ndarray, hashes: np.ndarray) -> list[bytes]:
-    """Hashes with the keys of their documents, run by run."""
-    first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-    runs = np.diff(np.append(first, len(keys))).astype(np.int32)
-    return [keys[first].tobytes(), runs.tobytes(), _narrow(hashes)]
+def _packed(rows: np.ndarray, hashes: np.ndarray) -> list[bytes]:
+    """Hashes with the row numbers of their documents, which never fall. Most steps between
+    them fit one byte; the other three bytes are stored apart, where they compress away."""
+    steps = np.diff(rows, prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4)
+    return [steps.T.tobytes(), _narrow(hashes)]
 
 
 def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray]:
-    return (np.repeat(np.frombuffer(row["keys"], np.int64), np.frombuffer(row["counts"], np.int32)),
-            _wide(row["hashes"]))
+    steps = np.frombuffer(row["rows"], np.uint8).reshape(4, -1).T.copy().view("<u4")[:, 0]
+    return np.cumsum(steps, dtype=np.int64), _wide(row["hashes"])
 
 
 def _repeats(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -83,21 +83,22 @@ def repeated_windows(docs: DataFrame, text: str, key: str, window: int) -> DataF
     def deal(batches):
         for batch in batches:
             keys = batch.column(0).to_numpy()
-            own, hashes = [keys[:0]], [np.zeros(0, dtype=np.uint64)]
+            own, hashes = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.uint64)]
             for first, *_, each, before in _window_hashes(batch.column(1), window):
-                own.append(np.repeat(keys[first : first + len(before) - 1], np.diff(before)))
+                own.append(np.repeat(first + np.arange(len(before) - 1), np.diff(before)))
                 hashes.append(each)
             own, hashes = np.concatenate(own), np.concatenate(hashes)
             if not len(hashes):
                 continue
             name = int(keys[0])  # the same if the task runs again
             repeated, first = _repeats(hashes)
-            rows = [[name % 2**bits, name, True, *_packed(own[repeated], hashes[repeated])]]
+            # The row with the keys also has the hits found within the batch.
+            rows = [[name % 2**bits, name, keys.tobytes(), *_packed(own[repeated], hashes[repeated])]]
             own, hashes = own[first], hashes[first]
             bucket = (hashes >> np.uint64(64 - bits)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
             for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
-                rows.append([int(bucket[part[0]]), name, False, *_packed(own[part], hashes[part])])
+                rows.append([int(bucket[part[0]]), name, None, *_packed(own[part], hashes[part])])
             for row in rows:
                 yield pa.RecordBatch.from_pylist([dict(zip(dealt.names, row))], _ARROW)
 
@@ -106,22 +107,31 @@ def repeated_windows(docs: DataFrame, text: str, key: str, window: int) -> DataF
         rows = table.to_pylist()
         parts = [_unpacked(row) for row in rows]
         sizes = [len(hashes) for _, hashes in parts]
-        hit = np.repeat([row["known"] for row in rows], sizes)
+        hit = np.repeat([row["keys"] is not None for row in rows], sizes)
         hit[~hit] = _repeats(np.concatenate([hashes for _, hashes in parts])[~hit])[0]
         out = []
-        for row, (keys, hashes), own in zip(rows, parts, np.split(hit, np.cumsum(sizes)[:-1])):
-            if own.any():
-                found = [row["batch"], True, *_packed(keys[own], hashes[own])]
+        for row, (at, hashes), own in zip(rows, parts, np.split(hit, np.cumsum(sizes)[:-1])):
+            if own.any() or row["keys"] is not None:
+                found = [row["batch"], row["keys"], *_packed(at[own], hashes[own])]
                 out.append(dict(zip(dealt.names[1:], found)))
         return pa.Table.from_pylist(out, pa.schema(list(_ARROW)[1:]))
 
     def gather(table: pa.Table) -> pa.Table:
         """All hits of one batch of documents, for each key."""
-        keys, hashes = (np.concatenate(x) for x in zip(*map(_unpacked, table.to_pylist())))
-        order = np.argsort(keys, kind="stable")
-        names, first = np.unique(keys[order], return_index=True)
-        return pa.table({"key": names, "hashes": pa.array(
-            [_narrow(x) for x in np.split(hashes[order], first[1:])], pa.binary())})
+        rows = table.to_pylist()
+        # Batches that start with equal keys share a name. Their documents then get each
+        # other's hashes too, which does no harm: all of these do repeat.
+        listed = [np.frombuffer(row["keys"], np.int64) for row in rows if row["keys"] is not None]
+        at, hashes = (np.concatenate(x) for x in zip(*map(_unpacked, rows)))
+        out: dict[int, bytes] = {}
+        for keys in listed:
+            inside = at < len(keys)
+            order = np.argsort(at[inside], kind="stable")
+            found, first = np.unique(at[inside][order], return_index=True)
+            for row, own in zip(found, np.split(hashes[inside][order], first[1:])):
+                out[int(keys[row])] = out.get(int(keys[row]), b"") + _narrow(own)
+        return pa.table({"key": pa.array(out.keys(), pa.int64()),
+                         "hashes": pa.array(out.values(), pa.binary())})
 
     return (docs.select(F.col(key), F.col(text)).mapInArrow(deal, dealt)
             .groupBy("bucket").applyInArrow(count, _PACKED)
