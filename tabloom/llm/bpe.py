@@ -24,7 +24,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 _NEVER = 1 << 40
 _SHARED_PREFIX = 48
-_CACHED = 600_000
+_CACHED = 300_000
 _PACK = struct.Struct("<I").pack
 
 
@@ -39,7 +39,7 @@ class Vocabulary:
             raise ValueError("the vocabulary lacks single bytes")
         self.longest = max(map(len, self.ranks))
         self._edges: dict[int, tuple[list, list] | None] = {}
-        self._borders: dict[tuple[int, int], bool] = {}
+        self._borders: dict[int, bool] = {}
         self._last: dict[bytes, int] = {}
 
     def _merged(self, piece: bytes, until: int) -> list[bytes]:
@@ -72,7 +72,7 @@ class Vocabulary:
 
     def border_holds(self, before: int, after: int) -> bool:
         """Whether merging leaves the border between two neighbouring tokens alone."""
-        known = self._borders.get((before, after))
+        known = self._borders.get(before << 32 | after)
         if known is None:
             a, b = self._token_edges(before), self._token_edges(after)
             known = a is not None and b is not None and not any(
@@ -80,9 +80,9 @@ class Vocabulary:
                 (rank := self.ranks.get(x + y, _NEVER)) < x_end and rank <= y_end
                 and rank < _NEVER
                 for x, x_end in a[1] for y, y_end in b[0])
-            if len(self._borders) >= 4 * _CACHED:
+            if len(self._borders) >= _CACHED:
                 self._borders.clear()
-            self._borders[before, after] = known
+            self._borders[before << 32 | after] = known
         return known
 
     def last_token(self, prefix: bytes) -> int:
@@ -98,7 +98,7 @@ class Vocabulary:
                         break
                     continue
                 before = self.last_token(prefix[:start])
-                holds = self._borders.get((before, found))
+                holds = self._borders.get(before << 32 | found)
                 if self.border_holds(before, found) if holds is None else holds:
                     break
             if len(self._last) >= _CACHED:
