@@ -24,7 +24,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 _NEVER = 1 << 40
 _SHARED_PREFIX = 48
-_CACHED = 300_000
+_CACHED = 200_000
 _PACK = struct.Struct("<I").pack
 
 

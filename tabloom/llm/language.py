@@ -22,7 +22,7 @@ from tabloom.llm.words import lower_ascii, text_chunks
 UNDETERMINED = "und"
 _ORDER = 3
 _SPACE = 32
-_MAX_CELLS = 1 << 24
+_MAX_CELLS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -132,7 +132,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     languages are equally likely beforehand. ``text`` moves to the end.
 
     A text that is null or has no letter gets ``und`` with score 0. The model (at most
-    64 MB, plus 68 MB for its context index) is sent to the executors once.
+    16 MB, plus 68 MB for its context index) is sent to the executors once.
     """
     made = ("lang_pred", "score")
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in (text, *made)]

@@ -20,7 +20,7 @@ _LOWER[65:91] += 32
 # An odd base has an inverse modulo 2^64, which moves any hash to position zero.
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
-_CHUNK_BYTES = 1 << 21
+_CHUNK_BYTES = 1 << 19
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -34,7 +34,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def text_chunks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Split a column into runs of whole texts of about 2 MB: (first row, end row,
+    """Split a column into runs of whole texts of about 0.5 MB: (first row, end row,
     bytes, offsets). This bounds the memory of the hashes, not the texts."""
     data, offsets = text_bytes(column)
     first, rows = 0, len(offsets) - 1
