@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_ROWS_A_BUCKET = 10_000
+_ROWS_A_BUCKET = 2_000
 
 
 def add_totals_before(df: DataFrame, group: str, key: str, value: str, name: str) -> DataFrame:
