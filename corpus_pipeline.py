@@ -25,9 +25,9 @@ def _as_documents(docs: DataFrame) -> DataFrame:
 
 
 def identify(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop texts without a recognisable language; fill in languages that were unknown."""
+    """Drop texts without letters, which have no language; fill in languages that were unknown."""
     found = language.identify_languages(docs, language.train_languages(docs))
-    return (found.filter((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= 0.5))
+    return (found.filter(F.col("lang_pred") != language.UNDETERMINED)
             .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS))
 
 

@@ -1,4 +1,4 @@
-"""Session-level settings shared by the jobs: working folders and size limits."""
+"""Session-level settings shared by the jobs: working folders."""
 
 from __future__ import annotations
 
@@ -7,11 +7,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Largest row count of a derived lookup table that jobs broadcast explicitly.
-# Bigger lookups fall back to a shuffle join (and AQE may still broadcast them
-# at runtime once it has measured their real size).
-MAX_BROADCAST_ROWS = 2_000_000
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for intermediate tables and checkpoints.

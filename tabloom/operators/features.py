@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from tabloom.operators.clean import column_stats
 from tabloom.operators.profile import c
 from tabloom.operators.ranking import add_positions
-from tabloom.operators.relational import bounded_broadcast
 
 
 def _values_long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -57,7 +56,7 @@ def apply_mapping(df: DataFrame, mapping: DataFrame, cols: Sequence[str], code:
     The mapping is broadcast after a row-count check; a value without a row
     gets ``default[col]`` (or null).
     """
-    small = bounded_broadcast(mapping.select("column_name", "value", code))
+    small = mapping.select("column_name", "value", code)
     out = df
     for x in cols:
         m = small.where(F.col("column_name") == x).select(

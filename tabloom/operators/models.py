@@ -23,19 +23,6 @@ from pyspark.sql.types import ArrayType, DoubleType
 from tabloom.operators.clean import column_stats
 
 
-# Target rows per partition for iterative fits: each optimiser iteration is one
-# Spark job, so many tiny partitions cost more than the arithmetic.
-ROWS_PER_PARTITION = 200_000
-
-
-def sized(df: DataFrame, rows: int | None = None) -> tuple[DataFrame, int]:
-    """Coalesce a training table to about ROWS_PER_PARTITION rows per partition
-    (never more partitions than it has). Returns the table and its row count."""
-    n = df.count() if rows is None else rows
-    target = max(1, math.ceil(n / ROWS_PER_PARTITION))
-    return (df.coalesce(target) if df.rdd.getNumPartitions() > target else df), n
-
-
 def assemble(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:
     return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="error").transform(df)
 
@@ -45,7 +32,7 @@ def train_logistic(train: DataFrame, features: str = "features", label: str = "l
     """Logistic regression. Without ``C``: Spark's defaults (no penalty). With
     ``C``: an L2 penalty equivalent to C in the hinge/log-loss sum form,
     regParam = 1 / (C * n), on unstandardised features."""
-    train, n = sized(train)
+    n = train.count()
     lr = LogisticRegression(featuresCol=features, labelCol=label, family=family, maxIter=max_iter)
     if C is not None:
         lr = lr.setRegParam(1.0 / (C * n)).setStandardization(False)
@@ -55,7 +42,6 @@ def train_logistic(train: DataFrame, features: str = "features", label: str = "l
 def train_forest(train: DataFrame, features: str = "features", label: str = "label",
                  trees: int = 20, depth: int = 5, seed: int = 42):
     """Random-forest classifier (Spark defaults: 20 trees of depth 5)."""
-    train, _ = sized(train)
     return RandomForestClassifier(featuresCol=features, labelCol=label, numTrees=trees,
                                   maxDepth=depth, seed=seed).fit(train)
 
@@ -63,7 +49,7 @@ def train_forest(train: DataFrame, features: str = "features", label: str = "lab
 def train_linear_svm(train: DataFrame, features: str = "features", label: str = "label",
                      C: float | None = None, max_iter: int = 100):
     """Linear SVM (hinge loss). ``C`` maps to regParam = 1 / (C * n)."""
-    train, n = sized(train)
+    n = train.count()
     svc = LinearSVC(featuresCol=features, labelCol=label, maxIter=max_iter)
     if C is not None:
         svc = svc.setRegParam(1.0 / (C * n)).setStandardization(False)
@@ -129,7 +115,7 @@ def train_rbf_svm(train: DataFrame, cols: Sequence[str], features: str = "featur
     linear SVM with regParam = 1 / (C * n). ``gamma=None`` uses the 'scale' rule."""
     g = gamma if gamma is not None else scale_gamma(train, cols)
     fmap = FourierMap.draw(len(cols), g, dim, seed)
-    train, n = sized(train)
+    n = train.count()
     mapped = fmap.transform(train, features, "rff")
     svm = LinearSVC(featuresCol="rff", labelCol=label, maxIter=100,
                     regParam=1.0 / (C * n), standardization=False).fit(mapped)

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from tabloom.config import MAX_BROADCAST_ROWS
 from tabloom.functions.keyed import keyed_uniform
 from tabloom.operators.profile import c
 
@@ -82,25 +81,15 @@ def trim_strings(df: DataFrame) -> DataFrame:
                            if isinstance(f.dataType, StringType)})
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``small`` if it has at most ``max_rows`` rows, else leave it
-    for a shuffle join. The count is one cheap pass over an already small table."""
-    return F.broadcast(small) if small.count() <= max_rows else small
-
-
-def enrich_outer(df: DataFrame, dim: DataFrame, left_on: str, right_on: str,
-                 max_dim_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Full outer equi-join of a large table to a small lookup, without skew.
+def enrich_outer(df: DataFrame, dim: DataFrame, left_on: str, right_on: str) -> DataFrame:
+    """Full outer equi-join of a large table to a lookup, without skew.
 
     A sort-merge full outer join puts every row of a frequent key into one
-    task. Instead: broadcast left join (rows keep their partitions), plus the
+    task. Instead: a left join, which Spark can broadcast or split, plus the
     lookup rows whose key never occurs, found from the distinct keys (a partial
     aggregate). Result: every ``df`` row once, unmatched lookup rows once.
     """
-    if dim.count() > max_dim_rows:
-        return df.join(dim, c(left_on) == dim[f"`{right_on}`"], "full")
-    small = F.broadcast(dim)
-    matched = df.join(small, c(left_on) == small[f"`{right_on}`"], "left")
+    matched = df.join(dim, c(left_on) == dim[f"`{right_on}`"], "left")
     keys = df.select(c(left_on).alias("_k")).where(F.col("_k").isNotNull()).distinct()
     unmatched = dim.join(keys, dim[f"`{right_on}`"] == keys["_k"], "left_anti")
     return matched.unionByName(unmatched, allowMissingColumns=True)

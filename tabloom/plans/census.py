@@ -125,9 +125,9 @@ def enrich_census(spark: SparkSession, csv_path: str, rates: DataFrame, out_dir:
     gain = P.group_mean(complete, ["marital_status"], "capital_gain", "average_capital_gain")
     ages = P.describe(R.filter_between(complete, "age", 30, 50), NUMERIC).drop("q1", "median", "q3")
     write_csv(joined, f"{out_dir}/enriched", header=True)
-    write_csv(nulls, f"{out_dir}/null_profile", header=True, single_file=True)
-    write_csv(gain, f"{out_dir}/gain_by_marital", header=True, single_file=True)
-    write_csv(ages, f"{out_dir}/age_30_50", header=True, single_file=True)
+    write_csv(nulls, f"{out_dir}/null_profile", header=True)
+    write_csv(gain, f"{out_dir}/gain_by_marital", header=True)
+    write_csv(ages, f"{out_dir}/age_30_50", header=True)
     return EnrichResult(joined, nulls, gain, ages)
 
 

@@ -1,7 +1,6 @@
 """Writers: CSV, Parquet, formatted text lines, JSON lines and replaced tables.
 
-Writers never collapse a large result into one task: ``single_file=True`` is
-meant for small reports only and is refused above ``max_single_rows``.
+Every writer writes one part file a task, so no result passes through a single task.
 """
 
 from __future__ import annotations
@@ -16,20 +15,15 @@ def write_csv(
     path: str,
     header: bool = True,
     mode: str = "overwrite",
-    single_file: bool = False,
     null_value: str | None = None,
-    max_single_rows: int = 1_000_000,
 ) -> None:
-    """CSV as a folder of part files (or one part for a small report).
+    """CSV as a folder of part files.
 
     Values are written exactly: padded strings keep their spaces, timestamps are
     ISO-8601 with offset, and empty strings stay distinguishable from nulls.
     """
-    if single_file and df.count() > max_single_rows:
-        raise ValueError(f"single_file is for reports of at most {max_single_rows} rows")
-    out = df.coalesce(1) if single_file else df
     writer = (
-        out.write.mode(mode)
+        df.write.mode(mode)
         .option("header", header)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -11,17 +11,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tabloom.operators import relational as R
-from tabloom.plans.cars import CAR_COLUMNS, parse_files
+from tabloom.plans.cars import CAR_COLUMNS, CAR_SCHEMA, parse_files
+
+STAGED_SCHEMA = StructType([*CAR_SCHEMA.fields, StructField("file_name", StringType())])
 
 
 def ingest_car_files(spark: SparkSession, landing_root: str, checkpoint: str, staged_path: str,
-                     max_files: int = 50, until_caught_up: bool = True) -> DataFrame:
+                     max_files: int = 50, until_caught_up: bool = True) -> DataFrame | StreamingQuery:
     """Keep the first record seen for each car_model across all files so far.
 
     Returns the staged table (car_model, year_of_manufacture, price, fuel,
-    file_name) after the available files are processed.
+    file_name) after the available files are processed. With ``until_caught_up=False``
+    the query keeps running and its handle is returned instead.
     """
     files = (spark.readStream.format("text").option("wholetext", True)
              .option("recursiveFileLookup", True).option("maxFilesPerTrigger", max_files)
@@ -42,15 +47,17 @@ def ingest_car_files(spark: SparkSession, landing_root: str, checkpoint: str, st
         first = R.dedupe_first(ordered.drop("path"), ["car_model"],
                                ["landed_at", "file_name", "_format_rank", "_pos"])
         first = first.select(*CAR_COLUMNS, "file_name")
-        if batch_id > 0:
-            seen = spark.read.parquet(staged_path).where(F.col("batch_id") < batch_id)
-            first = first.join(seen.select("car_model"),
-                               first["car_model"].eqNullSafe(seen["car_model"]), "left_anti")
+        seen = spark.read.parquet(staged_path).where(F.col("batch_id") < batch_id)
+        first = first.join(seen.select("car_model"),
+                           first["car_model"].eqNullSafe(seen["car_model"]), "left_anti")
         first.write.mode("overwrite").parquet(f"{staged_path}/batch_id={batch_id}")
 
+    # An empty first part: the table exists even if no file has landed yet.
+    spark.createDataFrame([], STAGED_SCHEMA).write.mode("overwrite").parquet(
+        f"{staged_path}/batch_id=-1")
     writer = files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert)
     if until_caught_up:
         writer.trigger(availableNow=True).start().awaitTermination()
     else:
-        writer.start()
+        return writer.start()
     return spark.read.parquet(staged_path).drop("batch_id")

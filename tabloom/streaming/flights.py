@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 
@@ -28,12 +29,12 @@ def _overwrite(path: str):
 
 def daily_carrier_stats(spark: SparkSession, source_dir: str, schema: StructType,
                         checkpoint: str, out_path: str, max_files: int = 4,
-                        until_caught_up: bool = True) -> DataFrame:
+                        until_caught_up: bool = True) -> DataFrame | StreamingQuery:
     """Per flight_date and carrier: rows, cancellations, arrival delays counted and
     their mean, maintained as rows arrive. Returns the stored result.
 
     ``until_caught_up`` processes everything available and stops (a scheduled
-    run); otherwise the query keeps running and the caller owns it.
+    run); otherwise the query keeps running and its handle is returned.
     """
     agg = _source(spark, source_dir, schema, max_files).groupBy("flight_date", "reporting_airline").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -42,19 +43,20 @@ def daily_carrier_stats(spark: SparkSession, source_dir: str, schema: StructType
         F.avg("arr_delay").alias("mean_arr_delay"))
     writer = (agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(_overwrite(out_path)))
-    _run(writer, until_caught_up)
-    return spark.read.parquet(out_path)
+    return _run(writer, until_caught_up) or spark.read.parquet(out_path)
 
 
 def late_quarantine(spark: SparkSession, source_dir: str, schema: StructType, checkpoint: str,
                     out_dir: str, max_days: int = 3, max_files: int = 4,
-                    until_caught_up: bool = True) -> DataFrame:
+                    until_caught_up: bool = True) -> DataFrame | tuple[StreamingQuery, StreamingQuery]:
     """Route rows received more than ``max_days`` after their flight date's midnight
     (UTC) to a quarantine table; count on-time rows per flight_date and origin.
 
     Two queries over the same source: late rows go unchanged to a Parquet file
     sink (exactly once through its commit log); on-time rows feed a complete
-    aggregate. Result: per date and origin, on-time and late row counts.
+    aggregate. Result: per date and origin, on-time and late row counts. With
+    ``until_caught_up=False`` both queries keep running and their handles are returned;
+    ``combine_counts`` reads the result so far.
     """
     # Midnight UTC of the flight date plus max_days, whatever the session time zone.
     deadline = F.timestamp_seconds((F.unix_date(F.col("flight_date")) + F.lit(max_days)) * F.lit(86400))
@@ -68,9 +70,8 @@ def late_quarantine(spark: SparkSession, source_dir: str, schema: StructType, ch
               .writeStream.outputMode("complete")
               .option("checkpointLocation", f"{checkpoint}/on_time")
               .foreachBatch(_overwrite(f"{out_dir}/on_time")))
-    _run(quarantine, until_caught_up)
-    _run(counts, until_caught_up)
-    return combine_counts(spark, out_dir, schema)
+    running = _run(quarantine, until_caught_up), _run(counts, until_caught_up)
+    return combine_counts(spark, out_dir, schema) if until_caught_up else running
 
 
 def combine_counts(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:

@@ -137,14 +137,3 @@ def test_word_count_matches_table_sql(spark, tmp_path):
         with open(target, "w", encoding="utf-8", newline="") as fh:
             fh.write(row.body)
     assert_matches(text.count_words(spark, str(root), 3), text.WORD_COUNT_SQL, t)
-
-
-def test_single_file_csv_is_for_small_reports(spark, tmp_path):
-    import pytest
-
-    from tabloom.sources.sinks import write_csv
-
-    write_csv(spark.range(3), str(tmp_path / "small"), single_file=True, max_single_rows=3)
-    assert len([f for f in os.listdir(tmp_path / "small") if f.endswith(".csv")]) == 1
-    with pytest.raises(ValueError):
-        write_csv(spark.range(5), str(tmp_path / "big"), single_file=True, max_single_rows=3)

@@ -100,3 +100,19 @@ def test_late_rule_ignores_session_time_zone(spark):
         assert_matches(got, SF.LATE_COUNTS_SQL, tables_dir("sf0.001"))
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_continuous_run_returns_its_handle(spark, small, tmp_path):
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    rows = spark.read.parquet(f"{small}/flights.parquet")
+    rows.limit(10).write.parquet(source)
+    query = SF.daily_carrier_stats(spark, source, rows.schema, str(tmp_path / "c"), out,
+                                        until_caught_up=False)
+    try:
+        query.processAllAvailable()
+        assert spark.read.parquet(out).agg({"n_rows": "sum"}).first()[0] == 10
+        rows.limit(5).write.mode("append").parquet(source)
+        query.processAllAvailable()
+        assert spark.read.parquet(out).agg({"n_rows": "sum"}).first()[0] == 15
+    finally:
+        query.stop()
