@@ -33,14 +33,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
-    """A folder under the checkpoint root for one job's written tables.
+    """A folder for one job's written tables, under the session's checkpoint folder.
 
     ``fresh=True`` gives a new, unique folder per call, so concurrent or
-    repeated runs never clobber each other. ``fresh=False`` gives a stable
-    folder, used by jobs that resume from earlier stages.
+    repeated runs never clobber each other. ``fresh=False`` gives the same folder
+    in every session, for tables that later runs replace or resume from: it lies
+    beside the subfolder that Spark names anew in each session, not inside it.
     """
-    base = f"{checkpoint_root(spark)}/tabloom/{name}"
-    return f"{base}/{uuid.uuid4().hex}" if fresh else base
+    root = checkpoint_root(spark)
+    if fresh:
+        return f"{root}/tabloom/{name}/{uuid.uuid4().hex}"
+    return f"{root.rsplit('/', 1)[0]}/tabloom/{name}"
 
 
 def materialize(df):

@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 _TWO_32 = 4294967296.0
 
 
-def keyed_uniform(purpose: str, *keys: Column | str, seed: int = 42) -> Column:
+def keyed_uniform(purpose: Column | str, *keys: Column | str, seed: int = 42) -> Column:
     """u in (0, 1): (int(first 8 hex digits of md5('seed|purpose|k1|k2...')) + 0.5) / 2^32.
 
-    Keys are cast to strings (integers in decimal).
+    Keys are cast to strings (integers in decimal). ``purpose`` is text, or a column
+    of text where rows draw for different purposes.
     """
-    parts = [F.lit(str(seed)), F.lit(purpose)] + [
+    parts = [F.lit(str(seed)), F.lit(purpose) if isinstance(purpose, str) else purpose] + [
         (F.col(k) if isinstance(k, str) else k).cast("string") for k in keys
     ]
     digest = F.md5(F.concat_ws("|", *parts))

@@ -131,12 +131,26 @@ def _median_expr(x: str, median: str) -> Column:
 
 def fill_values(df: DataFrame, mean: Sequence[str] = (), median: Sequence[str] = (),
                 mode: Sequence[str] = (), median_kind: str = "linear") -> dict[str, object]:
-    """All requested fill statistics in one aggregate pass."""
+    """All requested fill statistics: means and medians in one aggregate pass, modes
+    from counts per value, so no buffer holds all values of a column."""
     exprs: dict[str, Column] = {}
     exprs.update({f"mean:{x}": F.avg(c(x).cast("double")) for x in mean})
     exprs.update({f"median:{x}": _median_expr(x, median_kind) for x in median})
-    exprs.update({f"mode:{x}": F.mode(c(x), True) for x in mode})
-    return column_stats(df, exprs)
+    return column_stats(df, exprs) | {f"mode:{x}": v for x, v in most_frequent(df, mode).items()}
+
+
+def most_frequent(df: DataFrame, cols: Sequence[str]) -> dict[str, object]:
+    """The most frequent non-null value of each column as text, ties to the first in
+    code point order; None for a column without values."""
+    found = dict.fromkeys(cols)
+    if cols:
+        counts = (df.select(*[c(x).cast("string").alias(x) for x in cols])
+                  .unpivot([], list(cols), "column_name", "value").where(F.col("value").isNotNull())
+                  .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
+        top = counts.groupBy("column_name").agg(
+            F.min_by("value", F.struct(-F.col("n"), "value")).alias("value"))
+        found |= {r.column_name: r.value for r in top.collect()}
+    return found
 
 
 def impute(df: DataFrame, mean: Sequence[str] = (), median: Sequence[str] = (),
@@ -170,7 +184,7 @@ def impute_median(df: DataFrame, cols: Sequence[str], median: str = "linear") ->
 
 
 def impute_mode(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Fill nulls with the most frequent value, the smallest among ties."""
+    """Fill nulls with the most frequent value, ties to the first in text order."""
     return impute(df, mode=cols)
 
 

@@ -70,28 +70,35 @@ def add_positions(
 
 
 def totals_before(df: DataFrame, order_by: str, cols: Sequence[str],
-                  num_partitions: int | None = None) -> DataFrame:
+                  num_partitions: int | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Add ``<col>_before``: the sum of ``col`` over all rows ordered strictly
-    before this one by ``order_by`` (whose values must be distinct).
+    before this one by ``order_by`` (whose values must be distinct), restarting for
+    every ``partition_by`` group.
 
     Range partitions are summed, the partition sums are turned into offsets (one
-    row per partition), and a window inside each partition adds the rest.
+    row per partition and group), and a window inside each partition adds the rest.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = (df.repartitionByRange(n, F.col(order_by))
+    groups = _cols(partition_by)
+    laid_out = (df.repartitionByRange(n, *groups, F.col(order_by))
                 .withColumn("_pid", F.spark_partition_id())
                 .checkpoint(eager=True))
-    sums = laid_out.groupBy(F.col("_pid").alias("_bpid")).agg(
+    renamed = [f"_g{i}" for i in range(len(groups))]
+    sums = laid_out.groupBy(F.col("_pid").alias("_bpid"),
+                            *[g.alias(r) for g, r in zip(groups, renamed)]).agg(
         *[F.sum(F.col(x)).alias(f"_s_{x}") for x in cols])
-    earlier = Window.orderBy("_bpid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select("_bpid", *[F.coalesce(F.sum(f"_s_{x}").over(earlier), F.lit(0))
-                                     .alias(f"_o_{x}") for x in cols])
-    inside = Window.partitionBy("_pid").orderBy(order_by).rowsBetween(
+    earlier = Window.partitionBy(*renamed).orderBy("_bpid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_bpid", *renamed, *[F.coalesce(F.sum(f"_s_{x}").over(earlier), F.lit(0))
+                                               .alias(f"_o_{x}") for x in cols])
+    if not groups:
+        # One row per partition: bounded by the partition count.
+        offsets = F.broadcast(offsets)
+    inside = Window.partitionBy("_pid", *groups).orderBy(order_by).rowsBetween(
         Window.unboundedPreceding, -1)
-    # One row per partition: bounded by the partition count.
-    joined = laid_out.join(F.broadcast(offsets), F.col("_pid") == F.col("_bpid"))
     added = {f"{x}_before": F.col(f"_o_{x}") + F.coalesce(F.sum(x).over(inside), F.lit(0))
              for x in cols}
+    joined = laid_out.join(offsets, [F.col("_pid") == F.col("_bpid"), *[
+        g.eqNullSafe(F.col(r)) for g, r in zip(groups, renamed)]])
     return joined.withColumns(added).select(*df.columns, *added)

@@ -10,6 +10,7 @@ from tabloom.sources.files import (
     read_xml,
 )
 from tabloom.sources.sinks import (
+    newest_version,
     replace_table,
     write_csv,
     write_jsonl,
@@ -20,6 +21,7 @@ from tabloom.sources.tables import load_table
 
 __all__ = [
     "load_table",
+    "newest_version",
     "read_csv",
     "read_csv_typed",
     "read_folder",

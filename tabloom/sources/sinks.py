@@ -5,7 +5,10 @@ Every writer writes one part file a task, so no result passes through a single t
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import time
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 _ISO_TS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -14,7 +17,7 @@ def write_csv(
     df: DataFrame,
     path: str,
     header: bool = True,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     null_value: str | None = None,
 ) -> None:
     """CSV as a folder of part files.
@@ -34,27 +37,43 @@ def write_csv(
     writer.csv(path)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Columnar staging of a table."""
     df.write.mode(mode).parquet(path)
 
 
-def write_text(df: DataFrame, line: Column, path: str, mode: str = "overwrite") -> None:
+def write_text(df: DataFrame, line: Column, path: str, mode: str = "errorifexists") -> None:
     """One formatted line per row, e.g. ``format_string("('%s', %d)", word, n)``."""
     df.select(line.alias("value")).write.mode(mode).text(path)
 
 
-def write_jsonl(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_jsonl(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One JSON object per row and line."""
     df.write.mode(mode).option("timestampFormat", _ISO_TS).json(path)
 
 
+def newest_version(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete version of the replaced table at ``path``, or None."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return None
+    versions = sorted((v.getPath().getName() for v in files.listStatus(folder)), reverse=True)
+    for version in versions:
+        if files.exists(folder.suffix(f"/{version}/_SUCCESS")):
+            return spark.read.parquet(f"{path}/{version}")
+    return None
+
+
 def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Store a stage's output as a Parquet table, replacing an older one, and
-    return the stored table read back.
+    """Store a stage's output as the newest version of the table at ``path`` and
+    return it read back.
 
-    Reading back cuts the lineage: later stages start from the stored files, and
-    a rerun can resume from them.
+    Every version has its own folder below ``path`` and counts once Spark has marked
+    it complete, so a stopped write leaves the previous version in force, and results
+    that still read an older version go on working. Old versions are left for the
+    owner of ``path`` to remove. Reading back cuts the lineage.
     """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    version = f"{path}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(version)
+    return df.sparkSession.read.parquet(version)
