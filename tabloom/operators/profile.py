@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from tabloom.functions.normal import normal_quantile
+from tabloom.operators.quantiles import exact_quantiles
 from tabloom.operators.ranking import add_positions
 
 
@@ -127,28 +128,27 @@ def null_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     return rank_small(long, [F.desc_nulls_last("pct_missing"), F.asc("column_name")])
 
 
-def _quartiles(col: Column) -> Column:
-    return F.percentile(col, [0.25, 0.5, 0.75])
-
-
 def describe(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """n, mean, sample std (null if n < 2), min, q1, median, q3, max per column.
 
-    Quantiles interpolate linearly at p * (n - 1). With ``by``, one row per group
-    and column; a group whose values are all null gets n = 0 and nulls.
+    Quantiles are exact and interpolate linearly at p * (n - 1). With ``by``, one row
+    per group and column; a group whose values are all null gets n = 0 and nulls.
     """
     aggs = []
     for i, x in enumerate(cols):
         v = c(x).cast("double")
         aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"mean{i}"),
-                 F.stddev_samp(v).alias(f"std{i}"), F.min(v).alias(f"min{i}"),
-                 _quartiles(v).alias(f"q{i}"), F.max(v).alias(f"max{i}")]
+                 F.stddev_samp(v).alias(f"std{i}"), F.min(v).alias(f"min{i}"), F.max(v).alias(f"max{i}")]
     grouped = df.groupBy(*[c(k) for k in by]).agg(*aggs) if by else df.agg(*aggs)
-    rows = [[("column_name", F.lit(x)), ("n", F.col(f"n{i}")), ("mean", F.col(f"mean{i}")),
-             ("std", F.col(f"std{i}")), ("min", F.col(f"min{i}")),
-             ("q1", F.col(f"q{i}")[0]), ("median", F.col(f"q{i}")[1]),
-             ("q3", F.col(f"q{i}")[2]), ("max", F.col(f"max{i}"))] for i, x in enumerate(cols)]
-    return grouped.select(*[c(k) for k in by], long_rows(rows))
+    rows = grouped.select(*[c(k) for k in by], long_rows(
+        [[("column_name", F.lit(x)), *[(s, F.col(f"{s}{i}")) for s in ("n", "mean", "std", "min", "max")]]
+         for i, x in enumerate(cols)]))
+    keys = [*by, "column_name"]
+    quartiles = exact_quantiles(to_long(df, cols, ids=by), keys, [0.25, 0.5, 0.75], name="_q").select(
+        *[c(k).alias(f"_q{i}") for i, k in enumerate(keys)], "_q")
+    joined = rows.join(quartiles, [c(k).eqNullSafe(F.col(f"_q{i}")) for i, k in enumerate(keys)], "left")
+    return joined.select(*[c(k) for k in keys], "n", "mean", "std", "min", F.col("_q")[0].alias("q1"),
+                         F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"), "max")
 
 
 def central_tendency(df: DataFrame, cols: Sequence[str], median: str = "linear") -> DataFrame:
@@ -286,12 +286,13 @@ def box_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     beyond a whisker exactly when it lies beyond the fence, so one pass after
     the quartiles gives both.
     """
-    q = df.agg(*[_quartiles(c(x).cast("double")).alias(f"q{i}") for i, x in enumerate(cols)]).first()
+    found = exact_quantiles(to_long(df, cols), ["column_name"], [0.25, 0.5, 0.75])
+    q = {r["column_name"]: r["quantiles"] for r in found.collect()}
     aggs, rows = [], []
     for i, x in enumerate(cols):
-        quart = q[f"q{i}"]
+        quart = q.get(x)
         v = c(x).cast("double")
-        if quart is None or quart[0] is None:
+        if quart is None:
             q1 = med = q3 = iqr = None
             lw = uw = F.lit(None).cast("double")
             n_out = F.lit(0).cast("bigint")

@@ -189,6 +189,30 @@ def heart_clean_by_rules(spark: SparkSession, tables_dir: str, out_path: str | N
     return read_csv_typed(spark, path, cleaned.schema, header=True)
 
 
+def heart_feature_screening(spark: SparkSession, tables_dir: str, max_null_pct: float = 95.0,
+                            out_path: str | None = None) -> DataFrame:
+    """Which record columns are worth modelling: missing share, and for columns that are
+    not almost always missing the correlation with the diagnosis.
+
+    The records without the dropped columns are stored as a table. Correlations come from
+    one grouped aggregate over (column, value) rows; a constant side gives null.
+    """
+    records = heart_records(spark, tables_dir)
+    candidates = [x for x in records.columns if x not in (KEY, LABEL)]
+    stored = replace_table(C.drop_sparse_columns(records, max_null_pct, candidates),
+                           out_path or work_dir(spark, "heart_screened"))
+    kept = [x for x in candidates if x in stored.columns]
+    pairs = P.to_long(stored, kept, ids=[LABEL]).where(~F.isnan("value") & F.col(LABEL).isNotNull())
+    y = F.col(LABEL).cast("double")
+    related = pairs.groupBy(F.col("column_name").alias("_column")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.try_divide(F.covar_pop("value", y), F.stddev_pop("value") * F.stddev_pop(y)).alias("correlation"))
+    found = P.null_profile(records, candidates).withColumn("kept", F.col("column_name").isin(kept)).join(
+        related, F.col("column_name") == F.col("_column"), "left")
+    return found.select("column_name", "pct_missing", "kept",
+                        F.when(F.col("kept"), F.coalesce("_n", F.lit(0))).alias("n_pairs"), "correlation")
+
+
 def heart_shape_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Skewness and kurtosis of every role-cleaned column, flagged at |1| and |2|."""
     cleaned = clean_by_roles(heart_records(spark, tables_dir))
