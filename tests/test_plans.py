@@ -40,7 +40,8 @@ def test_projection_reaches_the_scan(spark, small):
 
 def test_band_lookups_do_not_shuffle_records(spark, small):
     text = plan(survey.smoke_rate_imputation(spark, small))
-    assert text.count("BroadcastHashJoin") == 6
+    # One join for each of the blended, table and list bands.
+    assert text.count("BroadcastHashJoin") == 3
     assert "SortMergeJoin" not in text
 
 
