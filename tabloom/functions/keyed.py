@@ -17,6 +17,11 @@ from pyspark.sql import functions as F
 _TWO_32 = 4294967296.0
 
 
+# Keys of rows that have no key of their own, read straight from a file scan: the file's
+# name and the row's position in it, however the scan is split into tasks.
+ROW_PLACE = ("_metadata.file_name", "_metadata.row_index")
+
+
 def keyed_uniform(purpose: Column | str, *keys: Column | str, seed: int = 42) -> Column:
     """u in (0, 1): (int(first 8 hex digits of md5('seed|purpose|k1|k2...')) + 0.5) / 2^32.
 

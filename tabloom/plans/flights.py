@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabloom.config import work_dir
+from tabloom.functions.keyed import ROW_PLACE
 from tabloom.operators import profile as P
 from tabloom.operators import relational as R
 from tabloom.operators.clean import drop_outlier_rows
@@ -169,10 +170,11 @@ def flight_approx_distinct_tails(spark: SparkSession, tables_dir: str) -> DataFr
 def flight_sample_export(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
                          seed: int = 42, out_path: str | None = None) -> DataFrame:
     """A reproducible Bernoulli sample of all flight rows, written as header CSV and
-    read back with the flights schema."""
+    read back with the flights schema. Draws are keyed on each row's place in its file,
+    so repeated rows draw separately and the task layout does not matter."""
     f = flights(spark, tables_dir)
     path = out_path or work_dir(spark, "flight_sample_export")
-    write_csv(R.sample_fraction(f, fraction, seed), path, header=True)
+    write_csv(R.sample_fraction(f, fraction, seed, key=ROW_PLACE), path, header=True)
     return read_csv_typed(spark, path, f.schema, header=True)
 
 

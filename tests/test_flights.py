@@ -128,3 +128,19 @@ def test_sample_export_round_trip(spark, small):
     src = spark.read.parquet(f"{small}/flights.parquet")
     assert got.schema == src.schema
     assert got.exceptAll(src).count() == 0
+
+
+def test_sample_does_not_depend_on_how_files_are_split(spark, tmp_path):
+    source = str(tmp_path / "flights.parquet")
+    (spark.read.parquet(f"{tables_dir('sf0.01')}/flights.parquet").coalesce(1)
+     .write.option("parquet.block.size", 200_000).parquet(source))
+    whole = fl.flight_sample_export(spark, str(tmp_path))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        assert spark.read.parquet(source).rdd.getNumPartitions() > 1
+        split = fl.flight_sample_export(spark, str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert whole.count() > 100
+    assert whole.exceptAll(split).isEmpty() and split.exceptAll(whole).isEmpty()
