@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tabloom.operators.profile import word_count
 from tabloom.sources.files import read_lines
 from tabloom.sources.sinks import write_text
 
 
+@F.pandas_udf(StringType())
+def python_tuple(word: pd.Series, n: pd.Series) -> pd.Series:
+    """``('word', n)`` as Python prints it, with its choice of quotes and its escapes."""
+    return pd.Series([repr(pair) for pair in zip(word.tolist(), n.tolist())], dtype=object)
+
+
 def count_words(spark: SparkSession, folder: str, min_count: int = 3,
                 out_path: str | None = None) -> DataFrame:
     """Count space-separated words over every line of every file under ``folder``.
@@ -17,12 +25,12 @@ def count_words(spark: SparkSession, folder: str, min_count: int = 3,
     Lines end at LF or CRLF; each line splits at every single space, keeping
     empty tokens, case and punctuation. Words seen at least ``min_count`` times
     are returned as (word, n) and, with ``out_path``, written one per line as
-    ``('word', n)``.
+    Python prints the tuple ``('word', n)``.
     """
     lines = read_lines(spark, folder)
     counts = word_count(lines, "value", min_count)
     if out_path:
-        write_text(counts, F.format_string("('%s', %d)", F.col("word"), F.col("n")), out_path)
+        write_text(counts, python_tuple("word", "n"), out_path)
     return counts
 
 
