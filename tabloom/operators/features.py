@@ -2,8 +2,8 @@
 pairwise products and maxima, vector assembly.
 
 Learned encodings are small mapping tables ``(column_name, value, code)`` built
-with one shuffle of the distinct values; they are applied with broadcast joins
-whose size is checked first, so the large table never shuffles.
+with one shuffle of the distinct values; they are applied with left joins, and Spark
+picks the kind of join from the mapping's size.
 """
 
 from __future__ import annotations
@@ -53,8 +53,7 @@ def apply_mapping(df: DataFrame, mapping: DataFrame, cols: Sequence[str], code:
                   suffix: str, default: Mapping[str, int] | None = None) -> DataFrame:
     """Add ``<col><suffix>`` from a (column_name, value, code) mapping.
 
-    The mapping is broadcast after a row-count check; a value without a row
-    gets ``default[col]`` (or null).
+    A value without a row gets ``default[col]`` (or null).
     """
     small = mapping.select("column_name", "value", code)
     out = df
