@@ -14,7 +14,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.config import materialize
@@ -123,21 +123,27 @@ def near_fingerprints(prints: DataFrame, distance: int = 4) -> DataFrame:
     return spread.mapInArrow(link, "a long, b long")
 
 
+def _grouped(docs: DataFrame, key: Column, text: str, shingle: int,
+             distance: int) -> tuple[DataFrame, DataFrame]:
+    """(key, fingerprint) of every row, and (fingerprint, least, component) of every distinct
+    fingerprint, where ``least`` is its smallest key. Equal fingerprints are compared once."""
+    prints = materialize(add_fingerprints(
+        docs.select(key.alias("key"), F.col(f"`{text}`").alias("text")), "text", shingle))
+    distinct = prints.groupBy("fingerprint").agg(F.min("key").alias("least"))
+    reached = connected_components(near_fingerprints(distinct.select("fingerprint"), distance))
+    return prints, distinct.join(reached, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component"))
+
+
 def near_duplicate_texts(docs: DataFrame, text: str = "text", key: str = "doc_id",
                          shingle: int = 4, distance: int = 4) -> DataFrame:
     """(``key``, fingerprint, component_id) for every row of ``docs``.
 
     ``component_id`` is the smallest key that can be reached over fingerprints at most
-    ``distance`` bits apart. Equal fingerprints are compared once. A null key stays null
-    and never names a component, unless no row of it has a key.
+    ``distance`` bits apart. A null key stays null and never names a component, unless no
+    row of it has a key.
     """
-    prints = materialize(add_fingerprints(
-        docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text")),
-        "text", shingle))
-    distinct = prints.groupBy("fingerprint").agg(F.min("key").alias("least"))
-    reached = connected_components(near_fingerprints(distinct.select("fingerprint"), distance))
-    grouped = distinct.join(reached, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component"))
+    prints, grouped = _grouped(docs, F.col(f"`{key}`"), text, shingle, distance)
     named = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
     found = grouped.join(named, "component").select("fingerprint", "component_id")
     return prints.join(found, "fingerprint").select(F.col("key").alias(key), "fingerprint",
@@ -146,10 +152,13 @@ def near_duplicate_texts(docs: DataFrame, text: str = "text", key: str = "doc_id
 
 def keep_one_of_each(docs: DataFrame, text: str = "text", key: str = "doc_id",
                      shingle: int = 4, distance: int = 4) -> DataFrame:
-    """The rows of ``docs`` with the smallest key of each group of near-duplicates, all
-    columns unchanged. Rows that repeat such a key count as copies: one stays."""
-    groups = near_duplicate_texts(docs, text, key, shingle, distance)
-    chosen = (groups.filter(F.col(key).eqNullSafe(F.col("component_id")))
-              .select(F.col(key).alias("_chosen")).distinct())
-    return (docs.join(chosen, F.col(f"`{key}`").eqNullSafe(F.col("_chosen")))
-            .drop("_chosen").dropDuplicates([key]))
+    """One row of each group of near-duplicates, all columns unchanged: the one with the
+    smallest key, null last, and among equal keys the smallest hash of the text. Keys may be
+    null or repeat; only rows that agree in key and text count as the same row."""
+    own, digest = F.col(f"`{key}`"), F.xxhash64(F.col(f"`{text}`"))
+    rank = F.struct(own.isNull().alias("missing"), own.alias("key"), digest.alias("digest"))
+    _, grouped = _grouped(docs, rank, text, shingle, distance)
+    chosen = grouped.groupBy("component").agg(F.min("least").alias("least")).select(
+        F.col("least.key").alias("_chosen"), F.col("least.digest").alias("_digest"))
+    return (docs.join(chosen, own.eqNullSafe(F.col("_chosen")) & (digest == F.col("_digest")))
+            .drop("_chosen", "_digest").dropDuplicates([key, text]))

@@ -70,3 +70,12 @@ def test_one_of_each_group_stays(odd_docs, no_docs):
     kept = [r.doc_id for r in simhash.keep_one_of_each(odd_docs).collect()]
     assert 5 in kept and 6 not in kept and len(kept) == len(set(kept))
     assert simhash.keep_one_of_each(no_docs).count() == 0
+
+
+def test_null_and_repeated_keys_lose_no_text(spark):
+    draw = random.Random(3)
+    a, b, c, d, e = (" ".join(str(draw.getrandbits(40)) for _ in range(30)) for _ in range(5))
+    rows = [(None, a), (None, b), (None, b), (1, c), (2, c), (2, d), (2, e), (None, e), (2, e)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in simhash.keep_one_of_each(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(None, a), (None, b), (1, c), (2, d), (2, e)], key=str)
