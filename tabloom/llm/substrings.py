@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -90,7 +91,8 @@ def repeated_windows(docs: DataFrame, text: str, key: str, window: int) -> DataF
             own, hashes = np.concatenate(own), np.concatenate(hashes)
             if not len(hashes):
                 continue
-            name = int(keys[0])  # the same if the task runs again
+            # The same if the task runs again; batches that only start alike differ.
+            name = int(np.uint64(xxhash.xxh64_intdigest(keys.tobytes())).view(np.int64))
             repeated, first = _repeats(hashes)
             # The row with the keys also has the hits found within the batch.
             rows = [[name % 2**bits, name, keys.tobytes(), *_packed(own[repeated], hashes[repeated])]]
@@ -119,8 +121,8 @@ def repeated_windows(docs: DataFrame, text: str, key: str, window: int) -> DataF
     def gather(table: pa.Table) -> pa.Table:
         """All hits of one batch of documents, for each key."""
         rows = table.to_pylist()
-        # Batches that start with equal keys share a name. Their documents then get each
-        # other's hashes too, which does no harm: all of these do repeat.
+        # Batches with the same rows share a name. Their documents then get each other's
+        # hashes too: all of these do repeat, but not each is a window of the document.
         listed = [np.frombuffer(row["keys"], np.int64) for row in rows if row["keys"] is not None]
         at, hashes = (np.concatenate(x) for x in zip(*map(_unpacked, rows)))
         out: dict[int, bytes] = {}
@@ -174,6 +176,8 @@ def remove_repeats(docs: DataFrame, window: int, text: str = "text",
                     own = hashes[before[i] : before[i + 1]]
                     hit = np.isin(own & _KEPT_BITS, _wide(packed))
                     at = np.flatnonzero(hit)
+                    if not len(at):  # hashes of another document with an equal key
+                        continue
                     gap = np.flatnonzero(np.diff(at) > window)
                     low, high = at[np.append(0, gap + 1)], at[np.append(gap, -1)] + window
                     spans[-1] = [{"first": int(x), "end": int(y)} for x, y in zip(low, high)]

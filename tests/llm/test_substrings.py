@@ -41,3 +41,10 @@ def test_documents_match_brute_force(spark, small, odd):
 def test_odd_rows(odd_docs, no_docs):
     assert substrings.remove_repeats(odd_docs, window=5).count() == odd_docs.count()
     assert substrings.remove_repeats(no_docs, window=5).count() == 0
+
+
+def test_partitions_that_start_with_the_same_row(spark):
+    rows = [(None, "a b c d"), (1, "p q r p q r"), (None, "a b c d"), (2, "s t u v w")]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), "doc_id long, text string")
+    got = substrings.remove_repeats(docs, window=3).collect()
+    assert sorted((r.n_words, r.text.encode()) for r in got) == sorted(brute_force([t for _, t in rows], 3))
