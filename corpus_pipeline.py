@@ -25,9 +25,10 @@ def _as_documents(docs: DataFrame) -> DataFrame:
 
 
 def identify(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop texts without letters, which have no language; fill in languages that were unknown."""
+    """Drop texts without letters, which have no language; fill in languages that were unknown.
+    If no text has a known language, the others stay as ``und``."""
     found = language.identify_languages(docs, language.train_languages(docs))
-    return (found.filter(F.col("lang_pred") != language.UNDETERMINED)
+    return (found.filter(language.has_letters("text"))
             .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS))
 
 

@@ -36,6 +36,14 @@ class LanguageModel:
     lengths: np.ndarray  # context * symbols + symbol -> code length in each language
 
 
+_UNTAUGHT = LanguageModel([], np.zeros(256, dtype=np.int64), np.zeros(1, dtype=np.int32),
+                          np.zeros((1, 0), dtype=np.float32))
+
+
+def has_letters(text: str) -> Column:
+    return F.coalesce(F.col(f"`{text}`").rlike(r"\p{L}"), F.lit(False))
+
+
 def _grams(column: pa.Array):
     """Per chunk of whole texts: its rows, and for each byte the three bytes before it
     and itself, packed. Texts start after three spaces."""
@@ -70,17 +78,20 @@ def _count_grams(texts: DataFrame) -> DataFrame:
 def train_languages(docs: DataFrame, text: str = "text", lang: str = "lang",
                     key: str = "doc_id", docs_per_language: int = 1000) -> LanguageModel:
     """Learn from about ``docs_per_language`` labelled documents of each language,
-    drawn by ``key``. Rows without a text or a language teach nothing."""
+    drawn by ``key``, or by the text where that is null. Rows without a text or a language
+    teach nothing; if no row has both, the model knows no language."""
     labelled = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text"),
                            F.col(key).alias("key")).filter("lang IS NOT NULL AND text IS NOT NULL")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn languages from")
+        return _UNTAUGHT
     share = F.create_map(*[F.lit(x) for k, n in sizes.items()
                            for x in (k, min(1.0, docs_per_language / n))])
-    sample = labelled.filter(keyed_uniform("language-model", F.coalesce("key", F.lit(0)))
+    sample = labelled.filter(keyed_uniform("language-model", F.coalesce("key", F.xxhash64("text")))
                              <= share[F.col("lang")])
     grams = _count_grams(sample.select("lang", "text")).toPandas()  # bounded by the sample
+    if grams.empty:
+        return _UNTAUGHT
     return _fit(grams["lang"].to_numpy(), grams["gram"].to_numpy(), grams["n"].to_numpy())
 
 
@@ -131,13 +142,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     """Add ``lang_pred`` and ``score``, the language's probability given the text when all
     languages are equally likely beforehand. ``text`` moves to the end.
 
-    A text that is null or has no letter gets ``und`` with score 0. The model (at most
+    A text that is null or has no letter gets ``und`` with score 0, and so does every text
+    if the model knows no language. The model (at most
     16 MB, plus 68 MB for its context index) is sent to the executors once.
     """
     made = ("lang_pred", "score")
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in (text, *made)]
-    letters: Column = F.coalesce(F.col(f"`{text}`").rlike(r"\p{L}"), F.lit(False))
-    laid_out = docs.select(*kept, F.col(f"`{text}`"), letters.alias("score"))
+    if not model.languages:
+        return docs.select(*kept, F.col(f"`{text}`"), F.lit(UNDETERMINED).alias("lang_pred"),
+                           F.lit(0.0).alias("score"))
+    laid_out = docs.select(*kept, F.col(f"`{text}`"), has_letters(text).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches):

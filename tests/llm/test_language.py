@@ -4,6 +4,7 @@ import os
 
 import numpy as np
 
+import corpus_pipeline
 from tabloom.llm import language, queries
 
 
@@ -39,3 +40,15 @@ def test_odd_rows(odd_docs, no_docs):
         letters = any(c.isalpha() for c in r.text or "")
         assert (r.lang_pred != "und") == letters
     assert language.identify_languages(no_docs, model).count() == 0
+
+
+def test_tables_without_labelled_texts(spark, no_docs, tmp_path):
+    no_docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert queries.document_languages(spark, str(tmp_path)).count() == 0
+    rows = [(1, "some words", None, "a"), (2, "123", None, "a"), (3, "", "en", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    docs = docs.selectExpr("*", "length(text) AS n_chars")
+    found = language.identify_languages(docs, language.train_languages(docs)).collect()
+    assert [(r.lang_pred, r.score) for r in found] == [("und", 0)] * 3
+    assert [(r.doc_id, r.lang) for r in corpus_pipeline.identify(spark, docs, "").collect()] == [(1, "und")]
+    assert corpus_pipeline.identify(spark, docs.limit(0), "").count() == 0
