@@ -25,11 +25,13 @@ def _as_documents(docs: DataFrame) -> DataFrame:
 
 
 def identify(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop texts without letters, which have no language; fill in languages that were unknown.
-    If no text has a known language, the others stay as ``und``."""
+    """Drop texts without letters, which have no language; set ``lang`` of all others to the
+    language found, so that wrong labels do not stay. If no language could be learnt, labels
+    stay and unlabelled texts get ``und``."""
     found = language.identify_languages(docs, language.train_languages(docs))
     return (found.filter(language.has_letters("text"))
-            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS))
+            .withColumn("lang", F.coalesce(F.nullif("lang_pred", F.lit(language.UNDETERMINED)),
+                                           "lang", "lang_pred")).select(*COLUMNS))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -52,3 +52,14 @@ def test_tables_without_labelled_texts(spark, no_docs, tmp_path):
     assert [(r.lang_pred, r.score) for r in found] == [("und", 0)] * 3
     assert [(r.doc_id, r.lang) for r in corpus_pipeline.identify(spark, docs, "").collect()] == [(1, "und")]
     assert corpus_pipeline.identify(spark, docs.limit(0), "").count() == 0
+
+
+def test_found_languages_replace_wrong_labels(spark):
+    # Made up for the test: one English text is labelled as German on purpose.
+    english, german = "the cat and the dog went to the house", "der Hund und die Katze gehen nach Hause"
+    rows = [(i, english, "en") for i in range(9)] + [(i, german, "de") for i in range(10, 19)]
+    rows += [(20, english, "de"), (21, german, None), (22, "...", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").selectExpr(
+        "*", "'a' AS source", "length(text) AS n_chars")
+    got = {r.doc_id: r.lang for r in corpus_pipeline.identify(spark, docs, "").collect()}
+    assert got == {i: "en" if t == english else "de" for i, t, _ in rows if i != 22}
