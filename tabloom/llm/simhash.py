@@ -80,9 +80,11 @@ def _candidate_keys(prints: DataFrame, distance: int) -> DataFrame:
             for at, (one, two, _) in enumerate(ring):
                 flips = [0] + [1 << b for b in range(_BITS) if (two & ~one) >> b & 1]
                 keys = (own[:, None] & np.uint64(two)) ^ np.array(flips, dtype=np.uint64)
-                # Four bits outside the two segments tell the chain starts apart.
-                free = next(b for b in range(_BITS - 3) if not two >> b & 15)
-                keys |= np.uint64(at << free)
+                # Turned so that the two segments come last, every key has its first four bits
+                # free. They tell the chain starts apart.
+                turn = (one & -one).bit_length() - 1
+                keys = keys >> np.uint64(turn) | keys << np.uint64(-turn % _BITS)
+                keys |= np.uint64(at << _BITS - 4)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys.ravel().view(np.int64)),
                      pa.array(np.full(keys.size, at, dtype=np.int32)),

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from tabloom.llm import queries, simhash
 
@@ -79,3 +80,12 @@ def test_null_and_repeated_keys_lose_no_text(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = [tuple(r) for r in simhash.keep_one_of_each(docs).collect()]
     assert sorted(kept, key=str) == sorted([(None, a), (None, b), (1, c), (2, d), (2, e)], key=str)
+
+
+def test_chain_starts_never_share_a_key(spark):
+    draw = random.Random(8)
+    prints = [0, 1, -1, *(1 << b for b in range(63)), *(draw.getrandbits(63) for _ in range(20))]
+    frame = spark.createDataFrame([(p,) for p in prints], "fingerprint long")
+    for distance in (2, 4, 15):
+        keys = simhash._candidate_keys(frame, distance).groupBy("key")
+        assert keys.agg(F.countDistinct("start").alias("n")).filter("n > 1").count() == 0
