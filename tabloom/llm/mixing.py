@@ -135,7 +135,8 @@ def draw_blocks(docs: DataFrame, size: str, source: str = "source", key: str = "
 
 
 def write_out_draws(drawn: DataFrame, text: str = "text", key: str = "doc_id", seed: int = 42) -> DataFrame:
-    """One row for each stretch of text the mix takes, shard by shard, shuffled in each.
+    """One row for each stretch of text the mix takes, shard by shard, shuffled in each. A
+    large shard spans several partitions that follow each other.
 
     Blocks of a document that follow each other and fall into the same pass and shard stay
     together, with their white space. All columns but ``draws`` are kept; ``shard`` is added.
@@ -166,5 +167,5 @@ def write_out_draws(drawn: DataFrame, text: str = "text", key: str = "doc_id", s
                 [*batch.schema.names[:-1], "shard"])
 
     pieces = laid_out.mapInArrow(cut, laid_out.drop("draws").schema.add("shard", "integer"))
-    return pieces.repartition("shard").sortWithinPartitions(
-        "shard", F.xxhash64(F.lit(seed), F.col(f"`{key}`"), F.col(f"`{text}`")))
+    order = ["shard", F.xxhash64(F.lit(seed), F.col(f"`{key}`"), F.col(f"`{text}`"))]
+    return pieces.repartitionByRange(*order).sortWithinPartitions(*order)

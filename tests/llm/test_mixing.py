@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tabloom.llm import mixing, queries
 
@@ -60,3 +61,16 @@ def test_odd_rows(odd_docs, no_docs):
     assert drawn.count() == odd_docs.count()
     assert mixing.write_out_draws(drawn).count() > 0
     assert mixing.draw_blocks(no_docs.withColumn("size", queries.word_count("text")), "size").count() == 0
+
+
+def test_a_shard_spans_partitions_in_order(spark):
+    docs = spark.range(400).selectExpr("id AS doc_id", "concat('w', id) AS text", "'a' AS source", "1L AS size")
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merge, "false")
+    try:
+        rows = (mixing.write_out_draws(mixing.draw_blocks(docs, "size", recipe=mixing.Recipe(shards=2)))
+                .select("shard", F.xxhash64(F.lit(42), "doc_id", "text"), F.spark_partition_id()).collect())
+    finally:
+        spark.conf.unset(merge)
+    assert [r[:2] for r in rows] == sorted(r[:2] for r in rows)
+    assert all(len({r[2] for r in rows if r.shard == shard}) > 1 for shard in (0, 1))
