@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.llm import (bpe, chat, language, lattice_dedup, lattice_lm, mixing, sharding, simhash,
-                         substrings, topk)
+from tabloom.llm import (bpe, chat, language, lattice_dedup, lattice_lm, mixing, secrets, sharding,
+                         simhash, substrings, topk)
 from tabloom.llm.words import WORD_PATTERN
 from tabloom.sources.tables import load_table
 
@@ -117,3 +117,22 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard",
         F.col("slot").cast("long").alias("slot"),
         sharding.shard_of(F.col("doc_id"), sharding.even_topology(9)).alias("grown_shard"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many secrets every document holds by each rule, and where; ``spans`` also has those
+    that the character models find."""
+    docs = load_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = secrets.train_secret_model(secrets.labelled_runs(docs))
+    found = secrets.find_secrets(docs, model).select("doc_id", "secrets")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    ruled = F.filter("secrets", lambda s: s["kind"] != secrets.RANDOM)
+    return found.select("doc_id", *map(count, secrets.RULES), F.sha2(listed(ruled), 256).alias("base_sha256"),
+                        listed(F.col("secrets")).alias("spans"))
