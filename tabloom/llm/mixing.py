@@ -23,8 +23,10 @@ from tabloom.llm.offsets import add_totals_before
 from tabloom.llm.words import text_chunks, word_spans
 
 # Large blocks cut few documents; at least so many blocks keep each source near its target.
-_LARGEST_BLOCK = 8192
+# Very large corpora get larger blocks, so that exact draws stay within NumPy's range.
+_LARGE_BLOCK = 8192
 _LEAST_BLOCKS = 128
+_MOST_DRAWS = 900_000_000
 
 
 def fill_targets(sizes: Sequence[int], weights: Sequence[float], total: float,
@@ -52,22 +54,12 @@ def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> n
     wanted = rest * left // shards
     for i, n in enumerate(quotas):
         rest -= int(n)
-        half[i] = _hypergeometric(int(n), rest, wanted, rng)
+        half[i] = rng.hypergeometric(int(n), rest, wanted) if wanted else 0
         wanted -= int(half[i])
     return np.hstack([split_quotas(half, left, rng),
                       split_quotas(quotas - half, shards - left, rng)])
 
 
-def _hypergeometric(good: int, bad: int, draws: int, rng: np.random.Generator) -> int:
-    if good + bad < 10**9:
-        return int(rng.hypergeometric(good, bad, draws)) if draws else 0
-    # NumPy's limit. At this size the normal limit is exact to rounding.
-    whole = good + bad
-    mean = draws * good / whole
-    spread = math.sqrt(mean * (bad / whole) * ((whole - draws) / (whole - 1)))
-    return int(min(good, draws, max(0, draws - bad, round(rng.normal(mean, spread)))))
-
-
 @dataclass(frozen=True)
 class Recipe:
     """How much the mix takes: ``total`` times all words; sources in code-point order, null
@@ -85,7 +77,8 @@ def _plan(sizes: list[tuple[str | None, int]], recipe: Recipe) -> list[tuple]:
     words = [n for _, n in sizes]
     weights = [recipe.weights[i % len(recipe.weights)] for i in range(len(sizes))]
     targets = fill_targets(words, weights, recipe.total * sum(words), recipe.most)
-    block = [min(_LARGEST_BLOCK, max(1, -(-n // _LEAST_BLOCKS))) for n in words]
+    large = max(_LARGE_BLOCK, math.ceil(recipe.total * sum(words) / _MOST_DRAWS))
+    block = [min(large, max(1, -(-n // _LEAST_BLOCKS))) for n in words]
     blocks = [-(-n // b) for n, b in zip(words, block)]
     quotas = [min(round(t / b), math.floor(recipe.most * n))
               for t, b, n in zip(targets, block, blocks)]

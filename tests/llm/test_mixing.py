@@ -74,3 +74,10 @@ def test_a_shard_spans_partitions_in_order(spark):
         spark.conf.unset(merge)
     assert [r[:2] for r in rows] == sorted(r[:2] for r in rows)
     assert all(len({r[2] for r in rows if r.shard == shard}) > 1 for shard in (0, 1))
+
+
+def test_a_corpus_of_many_trillion_words_is_dealt_exactly():
+    recipe = mixing.Recipe(shards=4)
+    rows = mixing._plan([("a", 6 * 10**13), ("b", 10**13), (None, 10**9)], recipe)
+    for _, size, target, block, _, quota, _, _, ends in rows:
+        assert ends[-1] == quota and abs(quota * block - target) <= max(block, 0.02 * size)
