@@ -22,7 +22,7 @@ from tabloom.llm.words import lower_ascii, text_chunks
 UNDETERMINED = "und"
 _ORDER = 3
 _SPACE = 32
-_MAX_CELLS = 1 << 22
+_STRETCH = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -45,14 +45,20 @@ def has_letters(text: str) -> Column:
 
 
 def _grams(column: pa.Array):
-    """Per chunk of whole texts: its rows, and for each byte the three bytes before it
-    and itself, packed. Texts start after three spaces."""
+    """Per chunk of texts: its rows, and for each byte the three bytes before it and itself,
+    packed. Texts start after three spaces. A long text comes in several stretches."""
     for first, end, data, offsets in text_chunks(column):
         size = np.diff(offsets)
-        padded = np.full(len(data) + _ORDER * len(size), _SPACE, dtype=np.uint8)
-        at = np.arange(len(data)) + np.repeat(_ORDER * np.arange(1, len(size) + 1), size)
-        padded[at] = lower_ascii(data)
-        yield first, end, offsets, padded, at
+        before = np.full(_ORDER, _SPACE, dtype=np.uint8)
+        for start in range(0, len(data), _STRETCH) if len(size) == 1 else [0]:
+            part = data[start : start + _STRETCH] if len(size) == 1 else data
+            own = np.array([0, len(part)]) if len(size) == 1 else offsets
+            padded = np.full(len(part) + _ORDER * len(size), _SPACE, dtype=np.uint8)
+            padded[:_ORDER] = before
+            at = np.arange(len(part)) + np.repeat(_ORDER * np.arange(1, len(size) + 1), np.diff(own))
+            padded[at] = lower_ascii(part)
+            before = padded[-_ORDER:]
+            yield first, end, own, padded, at
 
 
 def _count_grams(texts: DataFrame) -> DataFrame:
@@ -76,10 +82,15 @@ def _count_grams(texts: DataFrame) -> DataFrame:
 
 
 def train_languages(docs: DataFrame, text: str = "text", lang: str = "lang",
-                    key: str = "doc_id", docs_per_language: int = 1000) -> LanguageModel:
+                    key: str = "doc_id", docs_per_language: int = 1000,
+                    table_cells: int = 1 << 22) -> LanguageModel:
     """Learn from about ``docs_per_language`` labelled documents of each language,
     drawn by ``key``, or by the text where that is null. Rows without a text or a language
-    teach nothing; if no row has both, the model knows no language."""
+    teach nothing; if no row has both, the model knows no language.
+
+    ``table_cells`` bounds the model: one code length for each language, context and byte, 4 bytes
+    each. Contexts of two and three bytes are kept from the most frequent down as far as it goes;
+    the others are coded by their last bytes. All contexts of one byte are kept in any case."""
     labelled = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text"),
                            F.col(key).alias("key")).filter("lang IS NOT NULL AND text IS NOT NULL")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -92,10 +103,11 @@ def train_languages(docs: DataFrame, text: str = "text", lang: str = "lang",
     grams = _count_grams(sample.select("lang", "text")).toPandas()  # bounded by the sample
     if grams.empty:
         return _UNTAUGHT
-    return _fit(grams["lang"].to_numpy(), grams["gram"].to_numpy(), grams["n"].to_numpy())
+    return _fit(grams["lang"].to_numpy(), grams["gram"].to_numpy(), grams["n"].to_numpy(),
+                table_cells)
 
 
-def _fit(lang: np.ndarray, gram: np.ndarray, n: np.ndarray) -> LanguageModel:
+def _fit(lang: np.ndarray, gram: np.ndarray, n: np.ndarray, cells: int) -> LanguageModel:
     languages = sorted(set(lang))
     own = np.searchsorted(languages, lang.astype(str))
     parts = [(gram >> 8 * (_ORDER - i)) & 255 for i in range(_ORDER + 1)]
@@ -106,7 +118,7 @@ def _fit(lang: np.ndarray, gram: np.ndarray, n: np.ndarray) -> LanguageModel:
     coded = [symbols[p] for p in parts]
 
     # Longer contexts are kept from the most frequent down, as far as the table goes.
-    room = max(width**2, _MAX_CELLS // (width * len(languages)))
+    room = max(width + 1, cells // (width * len(languages)))
     known = np.zeros(width**_ORDER, dtype=np.int32)
     lengths = np.full((1, width, len(languages)), np.log(256.0), dtype=np.float32)
     for order in range(_ORDER + 1):
@@ -143,8 +155,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     languages are equally likely beforehand. ``text`` moves to the end.
 
     A text that is null or has no letter gets ``und`` with score 0, and so does every text
-    if the model knows no language. The model (at most
-    16 MB, plus 68 MB for its context index) is sent to the executors once.
+    if the model knows no language. The model and
+    its context index (up to 68 MB) are sent to the executors once.
     """
     made = ("lang_pred", "score")
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in (text, *made)]
@@ -167,8 +179,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
                 each = m.lengths[context.astype(np.int64) * width + coded[at]]
                 full = np.flatnonzero(np.diff(offsets))
                 if len(full):
-                    cost[first + full] = np.add.reduceat(each, offsets[full], axis=0,
-                                                         dtype=np.float64)
+                    cost[first + full] += np.add.reduceat(each, offsets[full], axis=0,
+                                                          dtype=np.float64)
             best = cost.argmin(axis=1) if len(cost) else np.zeros(0, dtype=int)
             score = 1 / np.exp(cost.min(axis=1, keepdims=True) - cost).sum(axis=1)
             known = batch.column(batch.num_columns - 1).to_numpy(zero_copy_only=False)

@@ -53,17 +53,20 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word, and the number of words before each text
     (one more entry than texts)."""
-    inside = np.concatenate(([False], _IN_WORD[data], [False]))
-    starts = inside[1:] & ~inside[:-1]
-    ends = inside[:-1] & ~inside[1:]
+    edges, last = [np.zeros(0, dtype=np.int64)], False
+    for first in range(0, len(data), _CHUNK_BYTES):
+        inside = _IN_WORD[data[first : first + _CHUNK_BYTES]]
+        edges.append(first + np.flatnonzero(inside != np.concatenate(([last], inside[:-1]))))
+        last = inside[-1]
+    edges = np.concatenate([*edges, [len(data)] if last else []]).astype(np.int64)
     # A word also ends where its text ends, whatever the next text starts with.
-    cuts = offsets[1:-1]
+    cuts = np.unique(offsets[1:-1])
     cuts = cuts[(cuts > 0) & (cuts < len(data))]
-    cuts = cuts[inside[cuts] & inside[cuts + 1]]
-    starts[cuts] = True
-    ends[cuts] = True
-    first = np.flatnonzero(starts)
-    return first, np.flatnonzero(ends), np.searchsorted(first, offsets)
+    cuts = cuts[_IN_WORD[data[cuts - 1]] & _IN_WORD[data[cuts]]]
+    starts, ends = edges[::2], edges[1::2]
+    if len(cuts):
+        starts, ends = np.sort(np.concatenate((starts, cuts))), np.sort(np.concatenate((ends, cuts)))
+    return starts, ends, np.searchsorted(starts, offsets)
 
 
 def _powers(base: np.uint64, n: int) -> np.ndarray:
@@ -87,3 +90,14 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
               out=sums[1:])
     moved = (sums[ends] - sums[starts]) * _powers(_INVERSE, len(values))[starts]
     return mix(moved + (ends - starts).astype(np.uint64))
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """``span_hashes`` of words in order, about 0.5 MB of text at a time."""
+    out, first = np.empty(len(starts), dtype=np.uint64), 0
+    while first < len(starts):
+        end = max(first + 1, int(np.searchsorted(ends, starts[first] + _CHUNK_BYTES, "right")))
+        base = starts[first]
+        out[first:end] = span_hashes(data[base : ends[end - 1]], starts[first:end] - base, ends[first:end] - base)
+        first = end
+    return out
