@@ -22,12 +22,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabloom.config import materialize
-from tabloom.llm.words import lower_ascii, span_hashes, text_chunks, word_spans
+from tabloom.llm.words import lower_ascii, span_hashes, text_chunks, word_hashes, word_spans
 
 _FREQUENT = 1_000_000
-_CHUNK_WORDS = 16_384
+_CHUNK_BYTES = 1 << 17
 
 
 class Lattice:
@@ -126,7 +127,7 @@ def count_words(texts: DataFrame) -> DataFrame:
                 data = lower_ascii(data)
                 starts, ends, before = word_spans(data, offsets)
                 own = np.repeat(training[first:end], np.diff(before)).astype(np.int64)
-                _, at, which = np.unique(span_hashes(data, starts, ends), return_index=True,
+                _, at, which = np.unique(word_hashes(data, starts, ends), return_index=True,
                                          return_inverse=True)
                 whole = data.tobytes()
                 words = [whole[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())]
@@ -139,9 +140,12 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def _by_chunk(batch: pa.RecordBatch):
-    for start in range(0, batch.num_rows, _CHUNK_WORDS):
-        part = batch.slice(start, _CHUNK_WORDS)
-        yield [b" " + w for w in part.column(0).to_pylist()], part.column(1).to_numpy()
+    words, n, start = [b" " + w for w in batch.column(0).to_pylist()], batch.column(1).to_numpy(), 0
+    ends = np.cumsum([len(w) for w in words])
+    while start < len(words):
+        stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + _CHUNK_BYTES)))
+        yield words[start:stop], n[start:stop]
+        start = stop
 
 
 def fit_scores(words: DataFrame, tokens: list[bytes]) -> np.ndarray:
@@ -176,7 +180,8 @@ def score_texts(docs: DataFrame, rank_file: str, training: Column, text: str = "
 
     Tokens are words, A-Z in lower case, and one end for each text. The model learns from
     rows where ``training`` is true. ``score`` is the text's probability: a token seen c
-    times is worth c / (N + V) plus V / (N + V) of its probability in the subword lattice.
+    times is worth (c + W p) / (N + W), with W = V + 1 and p its probability as a new token:
+    1 / (V + 2) for the end, and the rest shared by all words as the subword lattice says.
     ``base_score`` is that of an add-one word model: the sum of
     log10((c + 1) / (N + V + 1)), with c the token's count, N the number and V the number of
     distinct training tokens. ``n_known`` counts tokens with c > 0. Null texts are empty.
@@ -192,7 +197,9 @@ def score_texts(docs: DataFrame, rank_file: str, training: Column, text: str = "
     counted = materialize(count_words(texts))
     total = counted.agg(F.sum("n"), F.count(F.when(F.col("n") > 0, 1))).first()
     n, distinct = (total[0] or 0) + ends, total[1] + (ends > 0)
-    new = np.log(distinct / (n + distinct)) if n else 0.0
+    weight = distinct + 1
+    end_share = weight / (distinct + 2)
+    new = np.log((weight - end_share) / (n + weight))
     scores = fit_scores(counted, tokens)
     shared = spark.sparkContext.broadcast((tuple(tokens), scores.tobytes()))
 
@@ -205,7 +212,7 @@ def score_texts(docs: DataFrame, rank_file: str, training: Column, text: str = "
                 hashes = span_hashes(np.frombuffer(b"".join(spelled), dtype=np.uint8),
                                      stop - size + 1, stop)
                 with np.errstate(divide="ignore"):
-                    seen = np.log(count / max(1, n + distinct))
+                    seen = np.log(count / (n + weight))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(hashes.view(np.int64)), pa.array(count),
                      pa.array(np.logaddexp(seen, new + lattice.word_scores(spelled)))],
@@ -215,41 +222,42 @@ def score_texts(docs: DataFrame, rank_file: str, training: Column, text: str = "
     top = scored.filter(F.col("n") * _FREQUENT > n).toPandas().sort_values("word")
     frequent = spark.sparkContext.broadcast(tuple(top[c].to_numpy() for c in ("word", "n", "score")))
 
+    # One table has the numbered rows and their rare words, so that both agree on the numbers.
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(
+        F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in names]).alias("kept"), F.col(f"`{text}`").alias("text"))
+
     def look_up(batches):
         words, count, score = frequent.value
         for batch in batches:
-            ids = batch.column(0).to_numpy()
-            for first, end, data, offsets in text_chunks(batch.column(1)):
+            ids, kept = batch.column(0).to_numpy(), batch.column(1)
+            for first, end, data, offsets in text_chunks(batch.column(2)):
                 data = lower_ascii(data)
                 starts, stops, before = word_spans(data, offsets)
-                each = span_hashes(data, starts, stops).view(np.int64)
+                each = word_hashes(data, starts, stops).view(np.int64)
                 own = np.repeat(np.arange(end - first), np.diff(before))
                 near = np.minimum(np.searchsorted(words, each), max(0, len(words) - 1))
                 hit = words[near] == each if len(words) else np.zeros(len(each), dtype=bool)
                 near, rows = near[hit], end - first
                 sums = [np.bincount(own[hit], w, minlength=rows)
                         for w in (count[near] > 0, np.log10(count[near] + 1.0), score[near])]
-                rare = ids[first:end][own[~hit]]
-                none = pa.nulls(len(rare), pa.float64())
                 # One row for each text with its sums so far, one for each rare word.
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate((ids[first:end], rare))),
-                     pa.concat_arrays([pa.nulls(rows, pa.int64()), pa.array(each[~hit])]),
-                     pa.concat_arrays([pa.array(np.diff(before) + 1.0), none]),
-                     *[pa.concat_arrays([pa.array(s.astype(np.float64)), none]) for s in sums]],
-                    ["row", "word", "tokens", "known", "base", "score"])
+                    [pa.array(ids[first:end]), kept.slice(first, rows), pa.nulls(rows, pa.int64()),
+                     pa.array(np.diff(before) + 1.0), *[pa.array(s.astype(np.float64)) for s in sums]], found.names)
+                rare = ids[first:end][own[~hit]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(rare), pa.nulls(len(rare), kept.type), pa.array(each[~hit]),
+                     *[pa.nulls(len(rare), pa.float64())] * 4], found.names)
 
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(
-        F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in names]).alias("kept"),
-        F.col(f"`{text}`").alias("text"), taught.alias("training"))
-    sums = numbered.select("row", "text").mapInArrow(
-        look_up, "row long, word long, tokens double, known double, base double, score double")
+    found = StructType().add("row", "long").add("kept", numbered.schema["kept"].dataType).add("word", "long")
+    for column in ("tokens", "known", "base", "score"):
+        found.add(column, "double")
+    sums = materialize(numbered.mapInArrow(look_up, found))
     rare = sums.filter("word IS NOT NULL").select("row", "word").join(
         scored.select("word", "n", F.col("score").alias("own")), "word").groupBy("row").agg(
         F.sum((F.col("n") > 0).cast("double")).alias("rare_known"),
         F.sum(F.log10(F.col("n") + 1.0)).alias("rare_base"), F.sum("own").alias("rare_score"))
-    joined = (numbered.select("row", "kept").join(sums.filter("word IS NULL"), "row")
-              .join(rare, "row", "left"))
+    joined = sums.filter("word IS NULL").drop("word").join(rare, "row", "left")
 
     def add(known: str, rest: str) -> Column:
         return F.col(known) + F.coalesce(rest, F.lit(0.0))
@@ -261,4 +269,4 @@ def score_texts(docs: DataFrame, rank_file: str, training: Column, text: str = "
         (add("base", "rare_base") + float(np.log10(ends + 1))
          - F.col("tokens") * float(np.log10(n + distinct + 1))).alias("base_score"),
         ((add("score", "rare_score")) / float(np.log(10))
-         + float(np.log10((ends + 1) / (n + distinct + 1)))).alias("score"))
+         + float(np.log10((ends + end_share) / (n + weight)))).alias("score"))

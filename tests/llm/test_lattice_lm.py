@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import base64
 import math
 import zlib
 from collections import Counter
@@ -63,3 +64,31 @@ def test_odd_rows(odd_docs, no_docs, ranks):
     assert found.count() == odd_docs.count() and found.filter("score IS NULL OR isnan(score)").count() == 0
     assert lattice_lm.score_texts(no_docs, ranks, F.lit(True)).count() == 0
     assert lattice_lm.score_texts(odd_docs, ranks, F.lit(False)).filter("n_known > 0").count() == 0
+
+
+def test_scores_are_probabilities_of_whole_texts(spark, tmp_path):
+    """Against the formula, with a vocabulary of single bytes and a few pairs."""
+    ranks = tmp_path / "ranks"
+    ranks.write_bytes(b"\n".join(base64.b64encode(t) + f" {i}".encode() for i, t in enumerate(TOKENS)))
+    texts = ["ab abc ab", "abc b", "", None, "AB bc", "cab new"]
+    docs = spark.createDataFrame([(i, t, i < 4) for i, t in enumerate(texts)], "doc_id int, text string, known boolean")
+    split = [(t or "").lower().encode().split() for t in texts]
+    seen = Counter(w for words in split[:4] for w in words)
+    n, v = sum(seen.values()) + 4, len(seen) + 1
+    lattice = lattice_lm.Lattice(TOKENS, lattice_lm.fit_scores(
+        spark.createDataFrame([(w, c) for w, c in seen.items()], "word binary, n long"), TOKENS))
+    end = 1 / (v + 2)
+    for row in lattice_lm.score_texts(docs, str(ranks), F.col("known")).collect():
+        want = math.log10((4 + (v + 1) * end) / (n + v + 1))
+        for word in split[row["doc_id"]]:
+            new = math.exp(lattice.word_scores([b" " + word])[0]) * (1 - end)
+            want += math.log10((seen[word] + (v + 1) * new) / (n + v + 1))
+        assert math.isclose(row["score"], want, rel_tol=1e-9)
+
+
+def test_rows_keep_their_scores_after_a_shuffle(spark, ranks):
+    rows = [(i, " ".join(["word", "other", f"w{i}"][: i % 3 + 1])) for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string").repartition(7).groupBy("doc_id").agg(
+        F.first("text").alias("text"))
+    found = lattice_lm.score_texts(docs, ranks, F.col("doc_id") % 2 == 0).collect()
+    assert sorted((r["doc_id"], r["n_tokens"]) for r in found) == [(i, i % 3 + 2) for i in range(1000)]
