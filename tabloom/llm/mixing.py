@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.llm.offsets import add_totals_before
-from tabloom.llm.words import text_chunks, word_spans
+from tabloom.llm.words import row_slices, text_chunks, word_spans
 
 # Large blocks cut few documents; at least so many blocks keep each source near its target.
 # Very large corpora get larger blocks, so that exact draws stay within NumPy's range.
@@ -139,7 +139,7 @@ def write_out_draws(drawn: DataFrame, text: str = "text", key: str = "doc_id", s
                                                         F.col(f"`{text}`"), "draws")
 
     def cut(batches):
-        for batch in batches:
+        for batch in row_slices(batches):
             rows, out, shards = [], [], []
             for first, end, data, offsets in text_chunks(batch.column(batch.num_columns - 2)):
                 starts, ends, words = word_spans(data, offsets)

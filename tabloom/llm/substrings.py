@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tabloom.llm.words import span_hashes, text_chunks, word_spans
+from tabloom.llm.words import row_slices, span_hashes, text_chunks, word_hashes, word_spans
 
 _ARROW = pa.schema([("bucket", pa.int32()), ("batch", pa.int64()), ("keys", pa.binary()),
                     ("rows", pa.binary()), ("hashes", pa.binary())])
@@ -33,7 +33,7 @@ def _window_hashes(column: pa.Array, window: int):
     window with the number of windows before each text."""
     for first, end, data, offsets in text_chunks(column):
         starts, ends, words = word_spans(data, offsets)
-        each = span_hashes(data, starts, ends)
+        each = word_hashes(data, starts, ends)
         count = np.maximum(np.diff(words) - window + 1, 0)
         before = np.concatenate(([0], np.cumsum(count)))
         at = np.arange(before[-1]) + np.repeat(words[:-1] - before[:-1], count)
@@ -84,25 +84,37 @@ def repeated_windows(docs: DataFrame, text: str, key: str, window: int) -> DataF
     def deal(batches):
         for batch in batches:
             keys = batch.column(0).to_numpy()
-            own, hashes = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.uint64)]
+            # Hashes are dealt to buckets chunk by chunk, and equal ones are looked for in one
+            # bucket at a time: besides 12 bytes a window, only small arrays are held.
+            chunks = []
             for first, *_, each, before in _window_hashes(batch.column(1), window):
-                own.append(np.repeat(first + np.arange(len(before) - 1), np.diff(before)))
-                hashes.append(each)
-            own, hashes = np.concatenate(own), np.concatenate(hashes)
-            if not len(hashes):
+                bucket = (each >> np.uint64(64 - bits)).astype(np.int32)
+                order = np.argsort(bucket, kind="stable")
+                own = np.repeat(np.arange(first, first + len(before) - 1, dtype=np.int32), np.diff(before))
+                names, starts = np.unique(bucket[order], return_index=True)
+                chunks.append((dict(zip(names.tolist(), zip(starts.tolist(), [*starts[1:].tolist(), len(each)]))),
+                               own[order], each[order]))
+            named = sorted({name for chunk, *_ in chunks for name in chunk})
+            if not named:
                 continue
             # The same if the task runs again; batches that only start alike differ.
             name = int(np.uint64(xxhash.xxh64_intdigest(keys.tobytes())).view(np.int64))
-            repeated, first = _repeats(hashes)
+            within = [], []
+            for bucket in named:
+                parts = [(own[slice(*chunk[bucket])], each[slice(*chunk[bucket])])
+                         for chunk, own, each in chunks if bucket in chunk]
+                own, hashes = (np.concatenate(x) for x in zip(*parts))
+                repeated, first = _repeats(hashes)
+                within[0].append(own[repeated])
+                within[1].append(hashes[repeated])
+                yield message([bucket, name, None, *_packed(own[first], hashes[first])])
+            own, hashes = (np.concatenate(x) for x in within)
+            order = np.argsort(own, kind="stable")
             # The row with the keys also has the hits found within the batch.
-            rows = [[name % 2**bits, name, keys.tobytes(), *_packed(own[repeated], hashes[repeated])]]
-            own, hashes = own[first], hashes[first]
-            bucket = (hashes >> np.uint64(64 - bits)).astype(np.int32)
-            order = np.argsort(bucket, kind="stable")
-            for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
-                rows.append([int(bucket[part[0]]), name, None, *_packed(own[part], hashes[part])])
-            for row in rows:
-                yield pa.RecordBatch.from_pylist([dict(zip(dealt.names, row))], _ARROW)
+            yield message([name % 2**bits, name, keys.tobytes(), *_packed(own[order], hashes[order])])
+
+    def message(row: list) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([dict(zip(dealt.names, row))], _ARROW)
 
     def count(table: pa.Table) -> pa.Table:
         """The hits of one bucket, for each batch of documents."""
@@ -162,7 +174,7 @@ def remove_repeats(docs: DataFrame, window: int, text: str = "text",
     joined = keyed.join(found, F.col("_key") == F.col("_found"), "left").drop("_key", "_found")
 
     def cut(batches):
-        for batch in batches:
+        for batch in row_slices(batches):
             texts, repeats = batch.columns[-2:]
             out, sizes, spans = texts.to_pylist(), [], []
             for first, data, starts, ends, words, hashes, before in _window_hashes(texts, window):

@@ -32,10 +32,10 @@ def test_small_texts(spark):
 def test_documents_match_brute_force(spark, small, odd):
     for tables in (small, odd):
         docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text").collect()
-        wanted = sorted((r.doc_id, n, hashlib.sha256(kept).hexdigest())
+        wanted = sorted((r.doc_id, n, n - len(kept.split()), hashlib.sha256(kept).hexdigest())
                         for r, (n, kept) in zip(docs, brute_force([r.text for r in docs], 35)))
         got = queries.documents_without_repeats(spark, tables)
-        assert sorted((r.doc_id, r.n_words, r.kept_sha256) for r in got.collect()) == wanted
+        assert sorted(map(tuple, got.collect())) == wanted
 
 
 def test_odd_rows(odd_docs, no_docs):
@@ -48,3 +48,10 @@ def test_partitions_that_start_with_the_same_row(spark):
     docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), "doc_id long, text string")
     got = substrings.remove_repeats(docs, window=3).collect()
     assert sorted((r.n_words, r.text.encode()) for r in got) == sorted(brute_force([t for _, t in rows], 3))
+
+
+def test_a_text_longer_than_a_chunk(spark):
+    long = " ".join(f"w{i % 70_000}" for i in range(200_000)) + " " + "y" * 700_000
+    texts = [long, "w5 w6 w7 w8", "a b c"]
+    got = substrings.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), window=3)
+    assert sorted((r.n_words, b" ".join(r.text.encode().split())) for r in got.collect()) == sorted(brute_force(texts, 3))
