@@ -105,6 +105,26 @@ def minmax_apply(df: DataFrame, params: Mapping[str, tuple[float | None, float |
     return df.withColumns(out)
 
 
+def scaling_table(train: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Fitted parameters as a table (name, min, max, scale), one row a column, over the training
+    rows' non-null values. scale is 1 / (max - min), or 0 for a constant column."""
+    long = train.select(*[F.nanvl(c(x).cast("double"), F.lit(None)).alias(x) for x in cols]).unpivot(
+        [], list(cols), "name", "value")
+    fitted = long.groupBy("name").agg(F.min("value").alias("min"), F.max("value").alias("max"))
+    width = F.col("max") - F.col("min")
+    return fitted.withColumn("scale", F.when(width != 0, 1 / width).when(width == 0, 0.0))
+
+
+def scale_from_table(df: DataFrame, params: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Replace ``cols`` by (x - min) * scale, without clipping, with the parameters of a table like
+    ``scaling_table``'s. They travel as one row; only ``params`` is read, so new rows are scaled like
+    the training rows were. A column without parameters becomes null."""
+    packed = params.agg(F.map_from_entries(F.collect_list(F.struct(
+        "name", F.struct("min", "scale")))).alias("_fitted"))
+    scaled = {x: (c(x).cast("double") - F.col("_fitted")[x]["min"]) * F.col("_fitted")[x]["scale"] for x in cols}
+    return df.crossJoin(F.broadcast(packed)).withColumns(scaled).drop("_fitted")
+
+
 def pair_names(cols: Sequence[str], include_self: bool = False) -> list[tuple[str, str]]:
     pairs = combinations_with_replacement if include_self else combinations
     return list(pairs(cols, 2))

@@ -1,8 +1,8 @@
 """Classifier training on Spark ML: logistic regression, random forest, linear
-SVM, and an RBF-kernel SVM approximated with random Fourier features.
+SVM, and RBF-kernel SVMs approximated with random Fourier features or landmarks.
 
 Fits are distributed Spark ML jobs; the only Python in a task is the Arrow-
-batched matrix product of the Fourier feature map.
+batched matrix product of a feature map.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from tabloom.config import materialize
 from tabloom.operators.clean import column_stats
+from tabloom.operators.evaluate import run_concurrently
 
 
 def assemble(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:
@@ -122,6 +125,76 @@ def train_rbf_svm(train: DataFrame, cols: Sequence[str], features: str = "featur
     return RbfSvmModel(fmap, svm)
 
 
+@dataclass
+class KernelSvmModel:
+    """Margins of all pairs of classes as sums over landmarks. The class with most wins is
+    predicted, ties to the smaller one."""
+
+    landmarks: np.ndarray
+    gamma: float
+    classes: list[float]
+    weights: np.ndarray  # [landmark, pair]
+    offsets: np.ndarray
+
+    def transform(self, df: DataFrame, features: str = "features", out: str = "prediction") -> DataFrame:
+        landmarks, gamma, weights, offsets = self.landmarks, self.gamma, self.weights, self.offsets
+        classes, pairs = np.array(self.classes), list(combinations(range(len(self.classes)), 2))
+
+        @F.pandas_udf(DoubleType())
+        def predict(x: pd.Series) -> pd.Series:
+            wins = np.zeros((len(x), len(classes)))
+            if len(x) and pairs:
+                margins = rbf_kernel(np.vstack(x.to_numpy()), landmarks, gamma) @ weights + offsets
+                for at, (i, j) in enumerate(pairs):
+                    wins[:, i] += margins[:, at] <= 0
+                    wins[:, j] += margins[:, at] > 0
+            return pd.Series(classes[wins.argmax(axis=1)])
+
+        return df.withColumn(out, predict(vector_to_array(F.col(features))))
+
+
+def rbf_kernel(a: np.ndarray, b: np.ndarray, gamma: float) -> np.ndarray:
+    square = (a**2).sum(axis=1)[:, None] + (b**2).sum(axis=1)[None, :] - 2 * (a @ b.T)
+    return np.exp(-gamma * np.maximum(square, 0.0))
+
+
+def train_kernel_svm(train: DataFrame, cols: Sequence[str], features: str = "features", label: str = "label",
+                     C: float = 1.0, gamma: float | None = None, landmarks: int = 1000, seed: int = 42,
+                     max_iter: int = 100) -> KernelSvmModel:
+    """RBF-kernel SVM for two or more classes, one machine for each pair of them.
+
+    Each row is described by its kernel values with ``landmarks`` training rows drawn at random
+    (Williams and Seeger, 2001), and a linear SVM is fitted to all rows. With no more training rows
+    than landmarks this is the exact kernel machine. Features need no scaling. ``gamma=None`` uses the
+    'scale' rule. Only landmarks and classes reach the Spark driver.
+    """
+    g = gamma if gamma is not None else scale_gamma(train, cols)
+    drawn = (train.select(vector_to_array(F.col(features)).alias("x")).orderBy(F.xxhash64("x", F.lit(seed)), "x")
+             .limit(landmarks).collect())
+    points = np.array([r["x"] for r in drawn])
+    values, vectors = np.linalg.eigh(rbf_kernel(points, points, g))
+    kept = values > 1e-8 * values.max()
+    whiten = vectors[:, kept] / np.sqrt(values[kept])
+
+    @F.pandas_udf(ArrayType(DoubleType()))
+    def describe(x: pd.Series) -> pd.Series:
+        return pd.Series(list(rbf_kernel(np.vstack(x.to_numpy()), points, g) @ whiten) if len(x) else [])
+
+    mapped = materialize(train.select(F.col(label).cast("double").alias("_class"), array_to_vector(
+        describe(vector_to_array(F.col(features)))).alias("_mapped")))
+    sizes = {r["_class"]: r["count"] for r in mapped.groupBy("_class").count().collect()}
+    classes = sorted(sizes)
+
+    def fit(i: float, j: float):
+        pair = mapped.where(F.col("_class").isin(i, j)).withColumn("_second", (F.col("_class") == j).cast("double"))
+        return LinearSVC(featuresCol="_mapped", labelCol="_second", maxIter=max_iter, tol=1e-7, standardization=False,
+                         regParam=1.0 / (C * (sizes[i] + sizes[j]))).fit(pair)
+
+    fitted = run_concurrently([lambda i=i, j=j: fit(i, j) for i, j in combinations(classes, 2)])
+    weights = np.array([whiten @ svm.coefficients.toArray() for svm in fitted]).reshape(-1, len(points)).T
+    return KernelSvmModel(points, g, classes, weights, np.array([svm.intercept for svm in fitted]))
+
+
 def standardize_fit(train: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float, float]]:
     """Training mean and sample std per column (std 0 or missing becomes 1)."""
     s = column_stats(train, {**{f"m:{c}": F.avg(F.col(c)) for c in cols},

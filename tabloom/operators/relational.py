@@ -101,8 +101,10 @@ def anti_join(df: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def attach_features(df: DataFrame, features: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Put two tables side by side on a key."""
-    return df.join(features, list(key), "inner")
+    """Put a table's features beside its rows. Every row of ``df`` stays once for each feature row
+    with its key, or once with null features if there is none; null keys never match. If both were
+    stored with ``store_by_key`` on the same key, no row is shuffled."""
+    return df.join(features, list(key), "left")
 
 
 def dedupe_count(df: DataFrame, name: str = "copies") -> DataFrame:

@@ -12,15 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.config import work_dir
+from tabloom.config import materialize, work_dir
 from tabloom.functions.normal import normal_quantile_sql
 from tabloom.operators import clean as C
 from tabloom.operators import features as FE
 from tabloom.operators import profile as P
 from tabloom.operators import relational as R
-from tabloom.operators.split import split_column
+from tabloom.operators.split import split_column, split_exact
 from tabloom.sources.files import read_csv_typed
-from tabloom.sources.sinks import replace_table, write_csv
+from tabloom.sources.sinks import replace_table, store_by_key, write_csv, write_parquet
 from tabloom.sources.tables import load_table
 
 KEY = "record_id"
@@ -166,6 +166,19 @@ def heart_pairwise_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.drop(*PAIRWISE)
 
 
+def heart_feature_join(spark: SparkSession, tables_dir: str, buckets: int = 16,
+                       root: str | None = None) -> DataFrame:
+    """Store the records and their pairwise features as two tables bucketed by record, and put
+    each record's features beside its age, sex and diagnosis without a shuffle."""
+    root = root or work_dir(spark, "heart_feature_join")
+    suffix = root.rstrip("/").rsplit("/", 1)[1].replace("-", "_")
+    people = store_by_key(heart_records(spark, tables_dir).select(KEY, "age", "sex", LABEL),
+                          f"heart_people_{suffix}", f"{root}/people", KEY, buckets)
+    features = store_by_key(heart_pairwise_features(spark, tables_dir), f"heart_features_{suffix}",
+                            f"{root}/features", KEY, buckets)
+    return R.attach_features(people, features, [KEY])
+
+
 def heart_approx_median_fill(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Vital signs with nulls filled by a sketch-based approximate median per column."""
     df = heart_records(spark, tables_dir).select(KEY, *VITALS)
@@ -562,3 +575,42 @@ z AS (SELECT r.column_name, r.i, r.v, """ + normal_quantile_sql("r.i / (s.n + 1.
       FROM r JOIN s USING (column_name))
 SELECT column_name, CAST(i AS BIGINT) AS i, v AS value, z, m + sd * z AS line FROM z
 """
+
+
+FEATURE_JOIN_SQL = """
+SELECT h.record_id, h.age, h.sex, h.target, f.* EXCLUDE (record_id)
+FROM heart_records h LEFT JOIN (""" + PAIRWISE_FEATURES_SQL + """) f ON f.record_id = h.record_id
+"""
+
+
+def heart_train_test_tables(spark: SparkSession, tables_dir: str, test_share: float = 0.1,
+                            out_dir: str | None = None) -> DataFrame:
+    """Split patients into a training and a test table whose sizes are exact for each diagnosis.
+
+    Records that agree in all but their id are one patient, kept under the lowest id, so nobody
+    entered twice is in both tables. The tables hold the kept records as they came."""
+    out = out_dir or work_dir(spark, "heart_train_test_tables")
+    records = heart_records(spark, tables_dir).where(F.col(LABEL).isNotNull())
+    same = [F.nanvl(F.col(f.name), F.lit(None)).alias(f.name) if f.dataType.typeName() == "double" else F.col(f.name)
+            for f in records.schema.fields if f.name != KEY]
+    patients = records.groupBy(*same).agg(F.min(KEY).alias(KEY), F.count(F.lit(1)).alias("n_entries"))
+    placed = materialize(split_exact(materialize(patients.select(KEY, LABEL, "n_entries")), KEY, LABEL, test_share,
+                                     "strat"))
+    for part in ("train", "test"):
+        kept = placed.where(F.col("split") == part).select(KEY)
+        write_parquet(records.join(kept, KEY, "left_semi"), f"{out}/{part}")
+    return placed.select(KEY, F.col(LABEL).cast("int").alias(LABEL), "split", "n_entries")
+
+
+TRAIN_TEST_TABLES_SQL = """
+WITH p AS (SELECT min(record_id) AS record_id, target, count(*) AS n_entries
+           FROM (SELECT record_id, """ + ", ".join(
+    f"CASE WHEN isnan({x}) THEN NULL ELSE {x} END AS {x}"
+    if x in ("thaldur", "thaltime", "met", "oldpeak", "restef", "exeref") else x for x in RECORD_COLUMNS) + """
+                 FROM heart_records WHERE target IS NOT NULL)
+           GROUP BY """ + ", ".join(RECORD_COLUMNS) + """),
+r AS (SELECT *, row_number() OVER (PARTITION BY target ORDER BY substr(md5('42|strat|' || CAST(record_id AS VARCHAR)), 1, 8),
+                                   record_id) AS place,
+             count(*) OVER (PARTITION BY target) AS n FROM p)
+SELECT record_id, target, CASE WHEN place <= ceil(n / 10) THEN 'test' ELSE 'train' END AS split, n_entries FROM r
+"""

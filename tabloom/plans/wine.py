@@ -4,15 +4,16 @@ multinomial logistic regression, a champion gate, and a noise test."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabloom.config import materialize
+from tabloom.config import materialize, work_dir
 from tabloom.operators import evaluate as EV
 from tabloom.operators import features as FE
 from tabloom.operators import models as M
 from tabloom.operators.clean import drop_outlier_rows
 from tabloom.operators.split import split_column
+from tabloom.sources.sinks import replace_table
 from tabloom.sources.tables import load_table
 
 KEY, LABEL = "sample_id", "wine"
@@ -89,3 +90,45 @@ def wine_noise_robustness(spark: SparkSession, tables_dir: str, trials: int = 50
     noisy = EV.noise_robustness(test, KEY, MEASUREMENTS, scorer, std, trials)
     return noisy.select(F.lit(clean).cast("double").alias("clean_accuracy"), "noisy_mean", "se",
                         "low", "high")
+
+
+def complete_samples(spark: SparkSession, tables_dir: str, test_share: float = 0.2) -> DataFrame:
+    """Complete rows, z-trimmed column by column and split by keyed draw, with measurements as stored."""
+    trimmed = drop_outlier_rows(load_table(spark, tables_dir, "wine_samples").dropna(), MEASUREMENTS, k=3.0, tol=0.01)
+    return materialize(trimmed.withColumn("split", split_column(KEY, test_share)))
+
+
+def wine_kernel_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tell cultivars apart from unscaled measurements with a kernel SVM: test rows by actual and
+    predicted cultivar, zeros included."""
+    data = M.assemble(complete_samples(spark, tables_dir), MEASUREMENTS)
+    test = data.where(F.col("split") == "test")
+    model = M.train_kernel_svm(data.where(F.col("split") == "train"), MEASUREMENTS, label=LABEL)
+    counts = model.transform(test).groupBy(F.col(LABEL).alias("actual"), F.col("prediction").cast("int").alias(
+        "predicted")).agg(F.count(F.lit(1)).alias("n"))
+    cultivars = data.select(LABEL).distinct()
+    pairs = cultivars.toDF("actual").crossJoin(cultivars.toDF("predicted"))  # a handful of cultivars
+    whole = Window.partitionBy("actual")
+    return pairs.join(counts, ["actual", "predicted"], "left").select(
+        "actual", "predicted", F.coalesce("n", F.lit(0)).alias("n"),
+        F.coalesce(F.sum("n").over(whole), F.lit(0)).alias("n_actual"))
+
+
+def wine_stored_scaling(spark: SparkSession, tables_dir: str, test_share: float = 0.2,
+                        params_path: str | None = None) -> DataFrame:
+    """Learn minimum and maximum of each measurement from the training samples, store them as a
+    versioned table, and scale every sample with the stored table alone."""
+    samples = load_table(spark, tables_dir, "wine_samples").withColumn("split", split_column(KEY, test_share))
+    stored = replace_table(FE.scaling_table(samples.where(F.col("split") == "train"), MEASUREMENTS),
+                           params_path or work_dir(spark, "wine_scaling"))
+    return FE.scale_from_table(samples.select(KEY, "split", *MEASUREMENTS), stored, MEASUREMENTS)
+
+
+STORED_SCALING_SQL = f"""
+WITH s AS (SELECT *, CASE WHEN (('0x' || substr(md5('42|split|' || CAST(sample_id AS VARCHAR)), 1, 8))::BIGINT
+                                 + 0.5) / 4294967296.0 < 0.2 THEN 'test' ELSE 'train' END AS split FROM wine_samples),
+p AS (SELECT {", ".join(f"min({x}) AS lo_{x}, max({x}) AS hi_{x}" for x in MEASUREMENTS)} FROM s WHERE split = 'train')
+SELECT sample_id, split, {", ".join(
+    f"CASE WHEN hi_{x} = lo_{x} THEN 0 * {x} ELSE ({x} - lo_{x}) / (hi_{x} - lo_{x}) END AS {x}" for x in MEASUREMENTS)}
+FROM s, p
+"""

@@ -77,3 +77,12 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     version = f"{path}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     df.write.parquet(version)
     return df.sparkSession.read.parquet(version)
+
+
+def store_by_key(df: DataFrame, name: str, path: str, key: str, buckets: int = 200) -> DataFrame:
+    """Store a table under a catalog name, cut into ``buckets`` by a hash of ``key`` and sorted by
+    it, and return it read back. Tables stored with the same key and number of buckets join on it
+    without a shuffle. The name and the folder must be free. Choose buckets so that one fits a task."""
+    (df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).option("path", path)
+     .format("parquet").saveAsTable(name))
+    return df.sparkSession.table(name)

@@ -52,7 +52,7 @@ def late_quarantine(spark: SparkSession, source_dir: str, schema: StructType, ch
     """Route rows received more than ``max_days`` after their flight date's midnight
     (UTC) to a quarantine table; count on-time rows per flight_date and origin.
 
-    Two queries over the same source: late rows go unchanged to a Parquet file
+    A row without an arrival time or a flight date counts as on time. Two queries over the same source: late rows go unchanged to a Parquet file
     sink (exactly once through its commit log); on-time rows feed a complete
     aggregate. Result: per date and origin, on-time and late row counts. With
     ``until_caught_up=False`` both queries keep running and their handles are returned;
@@ -60,7 +60,7 @@ def late_quarantine(spark: SparkSession, source_dir: str, schema: StructType, ch
     """
     # Midnight UTC of the flight date plus max_days, whatever the session time zone.
     deadline = F.timestamp_seconds((F.unix_date(F.col("flight_date")) + F.lit(max_days)) * F.lit(86400))
-    late = F.col("received_at") > deadline
+    late = F.coalesce(F.col("received_at") > deadline, F.lit(False))
     rows = _source(spark, source_dir, schema, max_files)
     quarantine = (rows.where(late).writeStream.format("parquet")
                   .option("checkpointLocation", f"{checkpoint}/quarantine")
@@ -78,12 +78,12 @@ def combine_counts(spark: SparkSession, out_dir: str, schema: StructType) -> Dat
     """On-time counts and quarantined-row counts per (flight_date, origin)."""
     on_time = _read_or_empty(spark, f"{out_dir}/on_time",
                              "flight_date date, origin string, n_on_time bigint")
-    late = _read_or_empty(spark, f"{out_dir}/quarantine", schema).groupBy(
-        "flight_date", "origin").agg(F.count(F.lit(1)).alias("n_late"))
-    both = on_time.join(late, ["flight_date", "origin"], "full")
-    return both.select("flight_date", "origin",
-                       F.coalesce("n_on_time", F.lit(0)).cast("bigint").alias("n_on_time"),
-                       F.coalesce("n_late", F.lit(0)).cast("bigint").alias("n_late"))
+    late = _read_or_empty(spark, f"{out_dir}/quarantine", schema)
+    none = F.lit(0).cast("bigint")
+    both = on_time.select("flight_date", "origin", "n_on_time", none.alias("n_late")).unionByName(
+        late.select("flight_date", "origin", none.alias("n_on_time"), F.lit(1).cast("bigint").alias("n_late")))
+    return both.groupBy("flight_date", "origin").agg(F.sum("n_on_time").alias("n_on_time"),
+                                                     F.sum("n_late").alias("n_late"))
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -116,3 +116,14 @@ def test_continuous_run_returns_its_handle(spark, small, tmp_path):
         assert spark.read.parquet(out).agg({"n_rows": "sum"}).first()[0] == 15
     finally:
         query.stop()
+
+
+def test_rows_without_arrival_time_or_origin_are_counted(spark, small, tmp_path):
+    rows = spark.read.parquet(f"{small}/flights.parquet").limit(40)
+    odd = rows.withColumns({"received_at": F.when(F.col("distance") > 700, F.col("received_at")),
+                            "origin": F.when(F.col("distance") > 500, F.col("origin"))})
+    odd.write.parquet(str(tmp_path / "in"))
+    got = SF.late_quarantine(spark, str(tmp_path / "in"), odd.schema, str(tmp_path / "c"), str(tmp_path / "out"))
+    want = spark.read.parquet(str(tmp_path / "in")).groupBy("flight_date", "origin").count()
+    assert sorted(map(str, got.selectExpr("flight_date", "origin", "n_on_time + n_late AS count").collect())) == sorted(
+        map(str, want.collect()))
