@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
@@ -88,6 +88,26 @@ def listing_shape(result: StagingResult) -> DataFrame:
     return parsed.unionByName(staged)
 
 
+def price_guide(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Quartiles of the price of each model and year over all landed records, and how the median
+    changed since the model's last earlier year, in percent. Files with equal contents count once;
+    models are compared in lower case; records without a model, year or price are left out."""
+    files = spark.read.options(wholetext=True, recursiveFileLookup=True).text(landing_root).select(
+        F.sha2("value", 256).alias("digest"), F.col("_metadata.file_path").alias("_file"))
+    once = files.groupBy("digest").agg(F.min("_file").alias("_file"))
+    records = parse_landed(spark, landing_root).join(once, "_file", "left_semi").select(
+        F.lower("car_model").alias("car_model"), "year_of_manufacture", "price").where(
+        "car_model <> '' AND year_of_manufacture IS NOT NULL AND price IS NOT NULL")
+    quartiles = F.percentile("price", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    found = records.groupBy("car_model", "year_of_manufacture").agg(
+        F.count(F.lit(1)).alias("n_listings"), quartiles.alias("q"))
+    before = F.lag(F.col("q")[1]).over(Window.partitionBy("car_model").orderBy("year_of_manufacture"))
+    return found.withColumn("_before", before).select(
+        "car_model", "year_of_manufacture", "n_listings", F.col("q")[0].alias("q1_price"),
+        F.col("q")[1].alias("median_price"), F.col("q")[2].alias("q3_price"),
+        (100 * (F.try_divide(F.col("q")[1], F.col("_before")) - 1)).alias("change_pct"))
+
+
 def _xml_text(expr: str) -> str:
     """SQL: trimmed element text with the predefined XML entities decoded."""
     out = f"trim({expr})"
@@ -157,3 +177,14 @@ a AS (SELECT p.*, c.landed_at FROM p JOIN car_files c USING (file_name)),
 r AS (SELECT *, row_number() OVER (PARTITION BY car_model ORDER BY landed_at, file_name, pos) AS rn FROM a)
 SELECT car_model, year_of_manufacture, price, fuel, file_name FROM r WHERE rn = 1
 """
+
+PRICE_GUIDE_SQL = """
+WITH p AS (""" + PARSED_RECORDS_SQL + """),
+once AS (SELECT min(file_name) AS file_name FROM car_files GROUP BY body),
+g AS (SELECT lower(car_model) AS car_model, year_of_manufacture, count(*) AS n_listings,
+             quantile_cont(price, 0.25) AS q1_price, median(price) AS median_price, quantile_cont(price, 0.75) AS q3_price
+      FROM p SEMI JOIN once USING (file_name)
+      WHERE car_model <> '' AND year_of_manufacture IS NOT NULL AND price IS NOT NULL GROUP BY ALL)
+SELECT *, 100 * (median_price / NULLIF(lag(median_price) OVER (PARTITION BY car_model ORDER BY year_of_manufacture), 0) - 1)
+  AS change_pct FROM g
+"""
