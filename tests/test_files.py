@@ -137,3 +137,27 @@ def test_word_count_matches_table_sql(spark, tmp_path):
         with open(target, "w", encoding="utf-8", newline="") as fh:
             fh.write(row.body)
     assert_matches(text.count_words(spark, str(root), 3), text.WORD_COUNT_SQL, t)
+
+
+def test_price_guide(spark):
+    more = CSV_B.replace("1.115", "3").replace("kasen", "KASEN").replace("2011", "2010")
+    files = {**FILES, "in/c.csv": more}
+    prices: dict = {}
+    bodies = set()
+    for name in sorted(files):
+        if files[name] not in bodies:
+            bodies.add(files[name])
+            for model, year, price, *_ in brute_force_records({name: files[name]}):
+                if model and year is not None and price is not None:
+                    prices.setdefault((model.lower(), year), []).append(price)
+    found = {(r["car_model"], r["year_of_manufacture"]): r for r in cars.price_guide(spark, land(files)).collect()}
+    assert found.keys() == prices.keys()
+    for (model, year), own in prices.items():
+        row = found[model, year]
+        assert row["n_listings"] == len(own)
+        assert np.allclose([row["q1_price"], row["median_price"], row["q3_price"]], np.quantile(own, [0.25, 0.5, 0.75]))
+        earlier = max((y for m, y in prices if m == model and y < year), default=None)
+        if earlier is None:
+            assert row["change_pct"] is None
+        else:
+            assert np.isclose(row["change_pct"], 100 * (np.median(own) / np.median(prices[model, earlier]) - 1))
