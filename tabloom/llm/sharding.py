@@ -20,7 +20,11 @@ Topology = Mapping[str, Mapping[str, Mapping[int, float]]]
 
 
 def even_topology(shards: int, racks: int = 2, shards_a_rack: int = 2) -> Topology:
-    """Shards 0 to ``shards`` - 1 of weight 1, filled up rack by rack and region by region."""
+    """Shards 0 to ``shards`` - 1 of weight 1, filled up rack by rack and region by region.
+
+    One more shard takes rows only into itself if it opens a region, as the ninth does after eight.
+    Otherwise its rack and region gain weight, and some of the rows they win go to their old shards.
+    """
     tree: dict = {}
     for shard in range(shards):
         rack = shard // shards_a_rack
