@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
-from tabloom.operators.profile import c, in_domain, missing
+from tabloom.operators.profile import c, in_domain, missing, to_long
+from tabloom.operators.quantiles import exact_quantiles
 
 
 def normalize_missing(df: DataFrame, markers: Sequence[str] = ("",), trim: bool = False) -> DataFrame:
@@ -122,21 +123,16 @@ def drop_sparse_columns(df: DataFrame, max_null_pct: float = 95.0,
     return df.drop(*sparse)
 
 
-def _median_expr(x: str, median: str) -> Column:
-    v = c(x).cast("double")
-    if median == "linear":
-        return F.percentile(v, 0.5)
-    return F.expr(f"percentile_disc(0.5) within group (order by cast(`{x}` as double))")
-
-
 def fill_values(df: DataFrame, mean: Sequence[str] = (), median: Sequence[str] = (),
                 mode: Sequence[str] = (), median_kind: str = "linear") -> dict[str, object]:
-    """All requested fill statistics: means and medians in one aggregate pass, modes
+    """All requested fill statistics: means in one aggregate pass, medians and modes
     from counts per value, so no buffer holds all values of a column."""
-    exprs: dict[str, Column] = {}
-    exprs.update({f"mean:{x}": F.avg(c(x).cast("double")) for x in mean})
-    exprs.update({f"median:{x}": _median_expr(x, median_kind) for x in median})
-    return column_stats(df, exprs) | {f"mode:{x}": v for x, v in most_frequent(df, mode).items()}
+    found = column_stats(df, {f"mean:{x}": F.avg(c(x).cast("double")) for x in mean})
+    found |= {f"median:{x}": None for x in median}
+    if median:
+        middle = exact_quantiles(to_long(df, median), ["column_name"], [0.5], kind=median_kind)
+        found |= {f"median:{r.column_name}": r.quantiles[0] for r in middle.collect()}
+    return found | {f"mode:{x}": v for x, v in most_frequent(df, mode).items()}
 
 
 def most_frequent(df: DataFrame, cols: Sequence[str]) -> dict[str, object]:
@@ -156,7 +152,7 @@ def most_frequent(df: DataFrame, cols: Sequence[str]) -> dict[str, object]:
 def impute(df: DataFrame, mean: Sequence[str] = (), median: Sequence[str] = (),
            mode: Sequence[str] = (), median_kind: str = "linear",
            as_double: bool = True) -> DataFrame:
-    """Fill nulls with column means, medians and modes computed in one pass.
+    """Fill nulls with column means, medians and modes.
 
     Mean and median fills widen the column to double so a fractional fill is
     kept; a column with no values stays null.

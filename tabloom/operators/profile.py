@@ -157,21 +157,14 @@ def central_tendency(df: DataFrame, cols: Sequence[str], median: str = "linear")
     median='linear' interpolates between the middle two values; 'lower' takes the
     lower one. The mode is the most frequent value, the smallest among ties.
     """
-    aggs = []
-    for i, x in enumerate(cols):
-        v = c(x).cast("double")
-        aggs += [F.avg(v).alias(f"a{i}"),
-                 (F.percentile(v, 0.5) if median == "linear" else _lower_median(x)).alias(f"m{i}"),
-                 F.mode(v, True).alias(f"o{i}")]
-    row = df.agg(*aggs)
-    return row.select(long_rows([[("column_name", F.lit(x)), ("mean", F.col(f"a{i}")),
-                                  ("median", F.col(f"m{i}")), ("mode", F.col(f"o{i}"))]
-                                 for i, x in enumerate(cols)]))
-
-
-def _lower_median(name: str) -> Column:
-    """The smallest value with at least half the non-null values at or below it."""
-    return F.expr(f"percentile_disc(0.5) within group (order by cast(`{name}` as double))")
+    means = df.agg(*[F.avg(c(x).cast("double")).alias(f"a{i}") for i, x in enumerate(cols)]).select(
+        long_rows([[("column_name", F.lit(x)), ("mean", F.col(f"a{i}"))] for i, x in enumerate(cols)]))
+    values = to_long(df, cols)
+    medians = exact_quantiles(values, ["column_name"], [0.5], name="median", kind=median)
+    modes = (values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("column_name").agg(F.min_by("value", F.struct(-F.col("n"), "value")).alias("mode")))
+    return (means.join(medians, "column_name", "left").join(modes, "column_name", "left")
+            .select("column_name", "mean", F.col("median")[0].alias("median"), "mode"))
 
 
 def _shape(v: Column) -> tuple[Column, Column, Column]:

@@ -17,12 +17,13 @@ from tabloom.operators.ranking import totals_before
 
 
 def exact_quantiles(long: DataFrame, by: Sequence[str], probs: Sequence[float],
-                    value: str = "value", name: str = "quantiles") -> DataFrame:
+                    value: str = "value", name: str = "quantiles", kind: str = "linear") -> DataFrame:
     """One row per ``by`` group: its keys and ``name``, an array with the quantile of
     ``value`` for each of ``probs``.
 
     Quantiles interpolate linearly at position p * (m - 1) among the group's m sorted
-    non-null values. A group without values has no row.
+    non-null values; with ``kind='lower'`` they are the value at or before that position.
+    A group without values has no row.
     """
     keys = [F.col(f"`{k}`") for k in by]
     counts = (long.where(F.col(value).isNotNull())
@@ -40,6 +41,6 @@ def exact_quantiles(long: DataFrame, by: Sequence[str], probs: Sequence[float],
         position = F.lit(float(p)) * (F.col("_m") - 1)
         picks += [value_at(F.floor(position)).alias(f"_lo{i}"), value_at(F.ceil(position)).alias(f"_hi{i}"),
                   F.max(position - F.floor(position)).alias(f"_f{i}")]
-    found = [F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * F.col(f"_f{i}")
+    found = [F.col(f"_lo{i}") if kind == "lower" else F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * F.col(f"_f{i}")
              for i in range(len(probs))]
     return sized.groupBy(*keys).agg(*picks).select(*keys, F.array(*found).alias(name))

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabloom.config import checkpoint_root
+from tabloom.config import checkpoint_root, work_dir
 
 
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
@@ -33,38 +33,38 @@ def add_positions(
     restarting at 1 for every ``partition_by`` group.
 
     Rows equal in every ordering column get consecutive positions in an
-    unspecified order. The partitioned layout is checkpointed once, so the count
-    pass and the numbering pass see the same rows in the same places even if an
-    executor is lost in between.
+    unspecified order. The sorted rows are written once, as Parquet files below the
+    session's checkpoint folder. A position is the row's place in its file plus the
+    rows of the earlier files, so later steps read only the columns they need, and
+    an executor lost on the way changes no position. Set ``num_partitions`` to fix
+    the number of files.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     keys = [*_cols(partition_by), *_cols(order_by)]
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    path = work_dir(spark, "sorted_rows")
+    laid_out = df.repartitionByRange(*([num_partitions] if num_partitions else []), *keys)
+    laid_out.sortWithinPartitions(*keys).write.parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path).select(
+        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_place"))
     group = list(partition_by)
     renamed = [f"_g{i}" for i in range(len(group))]
-    blocks = laid_out.groupBy(
-        F.col("_pid").alias("_bpid"), *[F.col(f"`{g}`").alias(r) for g, r in zip(group, renamed)]
-    ).agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(*renamed).orderBy("_bpid").rowsBetween(
+    blocks = stored.groupBy(
+        F.col("_file").alias("_block"), *[F.col(f"`{g}`").alias(r) for g, r in zip(group, renamed)]
+    ).agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    # Files are named part-<task>-<id>-c<file of that task>; tasks follow the order of the keys.
+    in_order = [F.regexp_extract("_block", pattern, 1).cast("bigint") for pattern in (r"^part-(\d+)", r"-c(\d+)")]
+    earlier = Window.partitionBy(*renamed).orderBy(*in_order).rowsBetween(
         Window.unboundedPreceding, -1
     )
     blocks = blocks.withColumn("_off", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     if not group:
-        # One row per partition: bounded by the partition count.
+        # One row per file: bounded by the partition count.
         blocks = F.broadcast(blocks)
-    cond = [F.col("_pid") == F.col("_bpid")] + [
+    cond = [F.col("_file") == F.col("_block")] + [
         F.col(f"`{g}`").eqNullSafe(F.col(r)) for g, r in zip(group, renamed)
     ]
-    joined = laid_out.join(blocks, cond, "inner")
-    position = (F.col("_off") + (F.col("_mid") - F.col("_first")) + F.lit(1)).cast("bigint")
+    joined = stored.join(blocks, cond, "inner")
+    position = (F.col("_off") + (F.col("_place") - F.col("_first")) + F.lit(1)).cast("bigint")
     keep = [F.col(f"`{c}`") for c in df.columns]
     return joined.select(position.alias(name), *keep)
 

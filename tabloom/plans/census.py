@@ -17,7 +17,7 @@ from tabloom.operators import features as FE
 from tabloom.operators import profile as P
 from tabloom.operators import relational as R
 from tabloom.sources.files import read_csv_typed
-from tabloom.sources.sinks import write_csv
+from tabloom.sources.sinks import replace_table, write_csv
 from tabloom.sources.tables import load_table
 
 # Column layout of the headerless census extract.
@@ -102,6 +102,15 @@ class EnrichResult:
     age_slice: DataFrame
 
 
+def with_rates(complete: DataFrame, rates: DataFrame) -> DataFrame:
+    """Census rows with the products of their numeric columns and the shares of their marital status."""
+    products = FE.pairwise_products(complete, NUMERIC, include_self=True, dtype="bigint")
+    joined = R.enrich_outer(products, rates, "marital_status", "marital_status_statistics")
+    cols = [*complete.columns, *[f"{a}_x_{b}" for a, b in FE.pair_names(NUMERIC, True)],
+            *rates.columns]
+    return joined.select(*[P.c(x) for x in cols])
+
+
 def enrich_census(spark: SparkSession, csv_path: str, rates: DataFrame, out_dir: str) -> EnrichResult:
     """Clean headerless census CSV files, add pairwise products, attach marital-status
     shares, and write the result and its side summaries as header CSV.
@@ -111,24 +120,22 @@ def enrich_census(spark: SparkSession, csv_path: str, rates: DataFrame, out_dir:
     null; add a_x_b (bigint) for every pair a at or before b; full outer join
     the lookup on marital_status = marital_status_statistics. The join is a
     broadcast left join plus the lookup rows no census row matched, so a
-    frequent status never piles into one task.
+    frequent status never piles into one task. The typed rows are stored once for
+    all outputs, and the joined rows returned are those written.
     """
     raw = read_csv_typed(spark, csv_path, CENSUS_SCHEMA, header=False)
-    typed = R.trim_strings(R.cast_columns(raw, {x: "int" for x in FLOATS}))
+    typed = replace_table(R.trim_strings(R.cast_columns(raw, {x: "int" for x in FLOATS})), f"{out_dir}/typed")
     nulls = P.null_profile(typed)
     complete = R.drop_missing(typed, "any")
-    products = FE.pairwise_products(complete, NUMERIC, include_self=True, dtype="bigint")
-    joined = R.enrich_outer(products, rates, "marital_status", "marital_status_statistics")
-    cols = [*complete.columns, *[f"{a}_x_{b}" for a, b in FE.pair_names(NUMERIC, True)],
-            *rates.columns]
-    joined = joined.select(*[P.c(x) for x in cols])
+    joined = with_rates(complete, rates)
     gain = P.group_mean(complete, ["marital_status"], "capital_gain", "average_capital_gain")
     ages = P.describe(R.filter_between(complete, "age", 30, 50), NUMERIC).drop("q1", "median", "q3")
     write_csv(joined, f"{out_dir}/enriched", header=True)
     write_csv(nulls, f"{out_dir}/null_profile", header=True)
     write_csv(gain, f"{out_dir}/gain_by_marital", header=True)
     write_csv(ages, f"{out_dir}/age_30_50", header=True)
-    return EnrichResult(joined, nulls, gain, ages)
+    written = read_csv_typed(spark, f"{out_dir}/enriched", joined.schema, header=True)
+    return EnrichResult(written, nulls, gain, ages)
 
 
 GAIN_BY_MARITAL_SQL = """

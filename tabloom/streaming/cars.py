@@ -28,9 +28,11 @@ def ingest_car_files(spark: SparkSession, landing_root: str, checkpoint: str, st
     file_name) after the available files are processed. With ``until_caught_up=False``
     the query keeps running and its handle is returned instead.
     """
-    files = (spark.readStream.format("text").option("wholetext", True)
+    # Only paths and times are read here; the content of binary files is left out when unused.
+    files = (spark.readStream.format("binaryFile")
+             .schema("path string, modificationTime timestamp, length long, content binary")
              .option("recursiveFileLookup", True).option("maxFilesPerTrigger", max_files)
-            .option("maxFileAge", "36500d")
+             .option("maxFileAge", "36500d")
              .load(landing_root)
              .select(F.col("_metadata.file_path").alias("path"),
                      F.col("_metadata.file_modification_time").alias("landed_at")))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from tabloom.operators.clean import most_frequent
+from tabloom.operators.clean import fill_values, most_frequent
+from tabloom.operators.profile import central_tendency
 from tabloom.operators.quantiles import exact_quantiles
 from tabloom.plans import census_profiles as CP
 from tests.conftest import tables_dir
@@ -44,3 +45,12 @@ def test_quantiles_of_groups_with_ties_nulls_and_one_value(spark):
 def test_most_frequent_value_breaks_ties_by_text(spark):
     df = spark.createDataFrame([("b", None), ("a", None), (None, None), (None, None)], "x string, y string")
     assert most_frequent(df, ["x", "y"]) == {"x": "a", "y": None}
+
+
+@pytest.mark.parametrize("kind, wanted", [("linear", 2.5), ("lower", 2.0)])
+def test_median_of_an_even_number_of_values(spark, kind, wanted):
+    df = spark.createDataFrame([(4.0, None), (1.0, None), (None, None), (3.0, None), (2.0, None)],
+                               "v double, empty double")
+    assert fill_values(df, median=["v", "empty"], median_kind=kind) == {"median:v": wanted, "median:empty": None}
+    found = {r.column_name: tuple(r)[1:] for r in central_tendency(df, ["v", "empty"], kind).collect()}
+    assert found == {"v": (2.5, wanted, 1.0), "empty": (None, None, None)}

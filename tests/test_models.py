@@ -75,6 +75,17 @@ def test_positions_per_group_with_duplicates_and_nulls(spark):
                           ("b", 3.0, 2), (None, 1.0, 1), (None, 2.0, 2)], key=key)
 
 
+def test_positions_when_a_task_writes_several_files(spark):
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 7)
+    try:
+        df = spark.range(300).select((F.col("id") % 150).alias("v"), F.lit("x").alias("unused"))
+        got = add_positions(df.repartition(5), ["v"], "i", num_partitions=4)
+        assert [(r.v, r.i) for r in got.orderBy("i").collect()] == [(i // 2, i + 1) for i in range(300)]
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    assert add_positions(df.limit(0), ["v"], "i").count() == 0
+
+
 def py_uniform(purpose, key, seed=42):
     h = hashlib.md5(f"{seed}|{purpose}|{key}".encode()).hexdigest()[:8]
     return (int(h, 16) + 0.5) / 2**32

@@ -45,12 +45,8 @@ def test_band_lookups_do_not_shuffle_records(spark, small):
     assert "SortMergeJoin" not in text
 
 
-def test_census_outer_join_is_broadcast(spark, small, tmp_path):
-    from tabloom.sources.sinks import write_csv
+def test_census_outer_join_is_broadcast(spark, small):
     from tabloom.sources.tables import load_table
 
-    write_csv(load_table(spark, small, "census"), str(tmp_path / "extract"), header=False)
-    result = census.enrich_census(spark, str(tmp_path / "extract"),
-                                  load_table(spark, small, "marital_rates"), str(tmp_path / "out"))
-    text = plan(result.joined)
+    text = plan(census.with_rates(load_table(spark, small, "census"), load_table(spark, small, "marital_rates")))
     assert "SortMergeJoin" not in text and "BroadcastHashJoin" in text
