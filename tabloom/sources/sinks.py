@@ -52,17 +52,36 @@ def write_jsonl(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).option("timestampFormat", _ISO_TS).json(path)
 
 
-def newest_version(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest complete version of the replaced table at ``path``, or None."""
+def table_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the complete versions of the replaced table at ``path``, newest first.
+
+    All but the first are superseded: their owner may remove them once no result reads them.
+    """
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not files.exists(folder):
-        return None
+        return []
     versions = sorted((v.getPath().getName() for v in files.listStatus(folder)), reverse=True)
-    for version in versions:
-        if files.exists(folder.suffix(f"/{version}/_SUCCESS")):
-            return spark.read.parquet(f"{path}/{version}")
-    return None
+    return [f"{path}/{v}" for v in versions if files.exists(folder.suffix(f"/{v}/_SUCCESS"))]
+
+
+def newest_version(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete version of the replaced table at ``path``, or None."""
+    versions = table_versions(spark, path)
+    return spark.read.parquet(versions[0]) if versions else None
+
+
+def publish_table(df: DataFrame, name: str, path: str) -> DataFrame:
+    """Store ``df`` as the newest version of the table at ``path`` and let the catalog name ``name``
+    stand for it; return it read by that name.
+
+    Sessions that share the catalog find the table by name, and columns may change from version to
+    version. The name moves on only when the new version is complete.
+    """
+    spark = df.sparkSession
+    replace_table(df, path)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{table_versions(spark, path)[0]}`")
+    return spark.table(name)
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:

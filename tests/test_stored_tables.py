@@ -7,8 +7,13 @@ import os
 import subprocess
 import sys
 
+import pytest
+
+from tabloom.plans import restatement
 from tabloom.plans.heart_models import Stages
-from tabloom.sources.sinks import newest_version, replace_table
+from tabloom.sources.sinks import newest_version, publish_table, replace_table, table_versions
+from tests.conftest import tables_dir
+from tests.oracle import assert_matches
 
 
 def test_older_results_stay_readable_and_unfinished_versions_do_not_count(spark, tmp_path):
@@ -20,6 +25,25 @@ def test_older_results_stay_readable_and_unfinished_versions_do_not_count(spark,
     assert (first.count(), second.count(), newest_version(spark, path).count()) == (3, 5, 5)
 
 
+def test_another_session_reads_the_newest_version_by_name(spark, tmp_path):
+    path, other = str(tmp_path / "named"), spark.newSession()
+    first = publish_table(spark.range(3), "published_numbers", path)
+    assert other.table("published_numbers").count() == 3
+    publish_table(spark.range(5).selectExpr("id", "id * 2 AS twice"), "published_numbers", path)
+    assert other.table("published_numbers").columns == ["id", "twice"]
+    newest, superseded = table_versions(spark, path)
+    assert (spark.read.parquet(newest).count(), spark.read.parquet(superseded).count(), first.count()) == (5, 3, 3)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_restated_figures(spark, scale):
+    t = tables_dir(scale)
+    changed = restatement.flight_restated_figures(spark, t)
+    assert_matches(changed, restatement.RESTATED_FIGURES_SQL, t)
+    assert changed.where("n_first < n_flights").count() > 0
+    assert spark.table(restatement.PUBLISHED).count() == changed.count()
+
+
 def test_stages_resume_after_the_last_finished_one(spark, tmp_path):
     built = []
 
