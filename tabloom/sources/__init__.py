@@ -11,7 +11,9 @@ from tabloom.sources.files import (
 )
 from tabloom.sources.sinks import (
     newest_version,
+    publish_table,
     replace_table,
+    table_versions,
     write_csv,
     write_jsonl,
     write_parquet,
@@ -22,6 +24,7 @@ from tabloom.sources.tables import load_table
 __all__ = [
     "load_table",
     "newest_version",
+    "publish_table",
     "read_csv",
     "read_csv_typed",
     "read_folder",
@@ -30,6 +33,7 @@ __all__ = [
     "read_parquet",
     "read_xml",
     "replace_table",
+    "table_versions",
     "write_csv",
     "write_jsonl",
     "write_parquet",
