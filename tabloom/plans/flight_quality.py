@@ -55,7 +55,8 @@ def flight_feed_validation(spark: SparkSession, tables_dir: str, out_dir: str |
     states = feed.select(F.col("dest_state_name").alias("_state")).where("_state IS NOT NULL").distinct()
     rules = feed_rules() | {"state": F.col("_state").isNull()}
     failed = F.array_compact(F.array(*[F.when(broken, F.lit(rule)) for rule, broken in rules.items()]))
-    checked = (feed.join(states, F.col("origin_state_name") == F.col("_state"), "left")
+    # The names of states are few; sent to every task, they spare the feed a shuffle.
+    checked = (feed.join(F.broadcast(states), F.col("origin_state_name") == F.col("_state"), "left")
                .withColumn("failed_rules", failed).drop("_state"))
     accepted = replace_table(checked.where(F.size("failed_rules") == 0).drop("failed_rules"), f"{out}/accepted")
     quarantine = replace_table(checked.where(F.size("failed_rules") > 0), f"{out}/quarantine")

@@ -53,3 +53,17 @@ def test_each_rule_catches_its_fault(spark, small, tmp_path):
 def _validated(spark, tables, tmp_path) -> str:
     FQ.flight_feed_validation(spark, tables, str(tmp_path / "first"))
     return str(tmp_path / "first" / "accepted")
+
+
+def test_validation_does_not_shuffle_the_feed(spark, small, tmp_path, monkeypatch):
+    stored = []
+    store = FQ.replace_table
+    monkeypatch.setattr(FQ, "replace_table", lambda df, path: stored.append(df) or store(df, path))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a feed whose size says nothing of its states
+    try:
+        FQ.flight_feed_validation(spark, small, str(tmp_path / "out"))
+        plans = [df._jdf.queryExecution().executedPlan().toString() for df in stored]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(plans) == 2 and not any("SortMergeJoin" in plan for plan in plans)
