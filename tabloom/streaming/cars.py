@@ -21,12 +21,14 @@ STAGED_SCHEMA = StructType([*CAR_SCHEMA.fields, StructField("file_name", StringT
 
 
 def ingest_car_files(spark: SparkSession, landing_root: str, checkpoint: str, staged_path: str,
-                     max_files: int = 50, until_caught_up: bool = True) -> DataFrame | StreamingQuery:
+                     max_files: int = 5000, until_caught_up: bool = True) -> DataFrame | StreamingQuery:
     """Keep the first record seen for each car_model across all files so far.
 
     Returns the staged table (car_model, year_of_manufacture, price, fuel,
     file_name) after the available files are processed. With ``until_caught_up=False``
-    the query keeps running and its handle is returned instead.
+    the query keeps running and its handle is returned instead. A batch of up to
+    ``max_files`` files costs some seconds however few they are, and its paths pass
+    through the driver.
     """
     # Only paths and times are read here; the content of binary files is left out when unused.
     files = (spark.readStream.format("binaryFile")
@@ -58,8 +60,14 @@ def ingest_car_files(spark: SparkSession, landing_root: str, checkpoint: str, st
     spark.createDataFrame([], STAGED_SCHEMA).write.mode("overwrite").parquet(
         f"{staged_path}/batch_id=-1")
     writer = files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert)
-    if until_caught_up:
-        writer.trigger(availableNow=True).start().awaitTermination()
-    else:
+    if not until_caught_up:
         return writer.start()
+    # Spark looks up each file of a batch in a task of its own unless told otherwise.
+    lookups = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(lookups)
+    spark.conf.set(lookups, str(4 * spark.sparkContext.defaultParallelism))
+    try:
+        writer.trigger(availableNow=True).start().awaitTermination()
+    finally:
+        spark.conf.set(lookups, before)
     return spark.read.parquet(staged_path).drop("batch_id")

@@ -127,3 +127,13 @@ def test_rows_without_arrival_time_or_origin_are_counted(spark, small, tmp_path)
     want = spark.read.parquet(str(tmp_path / "in")).groupBy("flight_date", "origin").count()
     assert sorted(map(str, got.selectExpr("flight_date", "origin", "n_on_time + n_late AS count").collect())) == sorted(
         map(str, want.collect()))
+
+
+def test_many_small_files_share_a_batch(spark, tmp_path):
+    inbox = tmp_path / "in"
+    inbox.mkdir()
+    for i in range(60):  # listings made up for the test
+        (inbox / f"{i:02}.csv").write_text(f"car_model,year_of_manufacture,price,fuel\nmodel {i % 7},2001,{i},petrol\n")
+    got = SC.ingest_car_files(spark, str(inbox), str(tmp_path / "ckpt"), str(tmp_path / "staged"))
+    assert got.count() == 7
+    assert sorted(f.name for f in (tmp_path / "staged").iterdir() if f.is_dir()) == ["batch_id=-1", "batch_id=0"]
