@@ -7,7 +7,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
@@ -76,8 +76,8 @@ def passenger_survival_cv(spark: SparkSession, tables_dir: str, test_share: floa
 
     Features: numeric columns (training-mean filled), low-cardinality string
     columns indexed by training frequency (null and unseen take the top index),
-    every numeric pair's product and every numeric square. All fitted steps sit
-    inside the pipeline, so each fold learns them from its own training rows.
+    every numeric pair's product and every numeric square. Each fold learns these
+    steps once, from its own training rows, and all its forests share the result.
     """
     df = passengers(spark, tables_dir).where(F.col(LABEL).isNotNull())
     df = df.withColumn("label", F.col(LABEL).cast("double"))
@@ -105,20 +105,27 @@ def passenger_survival_cv(spark: SparkSession, tables_dir: str, test_share: floa
         VectorAssembler(inputCols=filled + [f"{c}_idx" for c in categorical] + derived,
                         outputCol="features"),
     ]
-    forest = RandomForestClassifier(featuresCol="features", labelCol="label", seed=42)
-    pipeline = Pipeline(stages=stages + [forest])
+    forest = RandomForestClassifier(featuresCol="features", labelCol="label", seed=42, cacheNodeIds=True)
     grid = (ParamGridBuilder().addGrid(forest.maxDepth, [2, 4, 6, 8, 10])
             .addGrid(forest.numTrees, [10, 20, 50, 100]).build())
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="probability",
                                         metricName="areaUnderROC", numBins=0)
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=auc,
-                        foldCol="fold", numFolds=folds, parallelism=parallelism, seed=42)
-    model = cv.fit(train)
-    best = max(range(len(grid)), key=lambda i: (model.avgMetrics[i], -i))
+
+    def fold_aucs(fold: int) -> list[float]:
+        seen, held = train.where(F.col("fold") != fold), train.where(F.col("fold") == fold)
+        steps = Pipeline(stages=stages).fit(seen)
+        seen, held = (materialize(steps.transform(rows).select("label", "features")) for rows in (seen, held))
+        return EV.run_concurrently(
+            [lambda p=p: auc.evaluate(forest.fit(seen, p).transform(held)) for p in grid], parallelism)
+
+    means = [sum(aucs) / folds for aucs in zip(*(fold_aucs(f) for f in range(folds)))]
+    best = max(range(len(grid)), key=lambda i: (means[i], -i))
     params = grid[best]
-    scored = EV.positive_probability(model.bestModel.transform(test))
+    steps = Pipeline(stages=stages).fit(train)
+    model = forest.fit(materialize(steps.transform(train).select("label", "features")), params)
+    scored = EV.positive_probability(model.transform(steps.transform(test)))
     test_auc = EV.roc_auc(scored, "label", "score")
     return test_auc.select(F.lit(params[forest.maxDepth]).cast("int").alias("max_depth"),
                            F.lit(params[forest.numTrees]).cast("int").alias("num_trees"),
-                           F.lit(model.avgMetrics[best]).alias("cv_auc"),
+                           F.lit(means[best]).alias("cv_auc"),
                            F.col("auc").alias("test_auc"))

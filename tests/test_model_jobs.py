@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
 from tabloom.operators import evaluate as EV
@@ -69,6 +70,13 @@ def test_passenger_grid_search(spark):
     assert 0.5 < row["cv_auc"] <= 1 and 0 <= row["test_auc"] <= 1
 
 
+def test_passenger_features_are_learned_once_a_fold(spark, monkeypatch):
+    fit, learned = StringIndexer.fit, []
+    monkeypatch.setattr(StringIndexer, "fit", lambda self, *args: learned.append(1) or fit(self, *args))
+    passengers.passenger_survival_cv(spark, tables_dir("sf0.001"), folds=2)
+    assert len(learned) == 3  # two folds, and all training rows
+
+
 def test_heart_models(spark, tmp_path):
     tables = tables_dir(MIDDLE)
     rows = heart_models.modelling_rows(spark, tables)
