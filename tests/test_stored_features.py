@@ -119,6 +119,17 @@ def test_a_stopped_search_continues(spark, small, tmp_path, monkeypatch):
     assert len({r["max_depth"] for r in whole if r["is_best"]}) == 1
 
 
+def test_a_row_of_the_search_is_no_longer_with_more_airports(spark):
+    """Made-up flights between 40 airports; one more opens in the month that is held out."""
+    rows = spark.range(400).selectExpr(
+        "CAST(id % 2 AS DOUBLE) AS label", "IF(id < 300, DATE '2026-01-01', DATE '2026-02-01') AS month",
+        "'XX' AS reporting_airline", "IF(id = 399, 'new', CAST(id % 40 AS STRING)) AS origin", "'A' AS dest",
+        "CAST(id % 7 AS STRING) AS weekday", "'8' AS dep_hour", "1.0D AS distance", "CAST(id AS DOUBLE) AS crs_elapsed_time")
+    found = predictive._encoded_rows(rows, dt.date(2026, 2, 1)).collect()
+    assert {len(r["features"]) for r in found} == {7} and sum(r["held_out"] for r in found) == 100
+    assert [r["features"][1] for r in found if r["features"][3] == 40] == [399]
+
+
 def exact_svm(kernel: np.ndarray, y: np.ndarray, C: float = 1.0) -> tuple[np.ndarray, float]:
     """The dual problem, two multipliers at a time."""
     a, slope = np.zeros(len(y)), -np.ones(len(y))
