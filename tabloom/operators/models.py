@@ -49,6 +49,32 @@ def train_forest(train: DataFrame, features: str = "features", label: str = "lab
                                   maxDepth=depth, seed=seed).fit(train)
 
 
+@dataclass
+class JoinedForest:
+    """Forests that vote as one: the class shares of all their trees are added up."""
+
+    parts: list
+
+    def transform(self, df: DataFrame, out: str = "prediction") -> DataFrame:
+        names = [f"_votes{i}" for i in range(len(self.parts))]
+        voted = df
+        for name, part in zip(names, self.parts):
+            only = part.copy().setRawPredictionCol(name).setProbabilityCol("").setPredictionCol("")
+            voted = only.transform(voted)
+        votes = [vector_to_array(F.col(name)) for name in names]
+        sums = F.array(*(sum((v[c] for v in votes[1:]), votes[0][c]) for c in range(self.parts[0].numClasses)))
+        return voted.withColumn(out, (F.array_position(sums, F.array_max(sums)) - 1).cast("double")).drop(*names)
+
+
+def train_growing_forests(train: DataFrame, sizes: Sequence[int], features: str = "features", label: str = "label",
+                          depth: int = 5, seed: int = 42) -> dict[int, JoinedForest]:
+    """A forest of each of the rising ``sizes``, by size. Each is the one before it with further trees, as
+    trees are grown independently, so that all together take no more trees than the largest."""
+    parts = [train_forest(train, features, label, size - before, depth, seed + i)
+             for i, (before, size) in enumerate(zip([0, *sizes], sizes))]
+    return {size: JoinedForest(parts[:i + 1]) for i, size in enumerate(sizes)}
+
+
 def train_linear_svm(train: DataFrame, features: str = "features", label: str = "label",
                      C: float | None = None, max_iter: int = 100):
     """Linear SVM (hinge loss). ``C`` maps to regParam = 1 / (C * n)."""
